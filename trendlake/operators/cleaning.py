@@ -81,15 +81,26 @@ def strip_text(df: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame) -> DataFrame:
-    """Raw trending rows to clean rows, with the columns of ``CLEAN_SCHEMA``."""
+def clean(raw: DataFrame, row_key: str | None = None) -> DataFrame:
+    """Raw trending rows to clean rows, with the columns of ``CLEAN_SCHEMA``.
+
+    With ``row_key``, a column of that name is added holding a 64-bit hash of the
+    row's raw values after deduplication: a stable identity for each clean row,
+    since no two rows of one file share all raw values.
+    """
+    deduped = raw.transform(normalize_null_tokens).transform(dedupe_within_file)
+    extra = []
+    if row_key:
+        # The null mask keeps rows that differ only in which field is null apart.
+        mask = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in raw.columns])
+        deduped = deduped.withColumn(row_key, F.xxhash64(mask, *[F.col(c) for c in raw.columns]))
+        extra = [row_key]
     return (
-        raw.transform(normalize_null_tokens)
-        .transform(dedupe_within_file)
+        deduped
         .transform(drop_missing_required)
         .transform(with_parsed_dates)
         .transform(drop_invalid_dates)
         .transform(strip_text)
         .transform(type_counters)
-        .select(*CLEAN_COLUMNS)
+        .select(*CLEAN_COLUMNS, *extra)
     )
