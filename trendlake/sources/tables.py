@@ -8,7 +8,9 @@ prune to a file. Analytics tables are plain folders, replaced on every write.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 # Options that make a CSV file round-trip every value: doubled-quote escapes,
 # no trimming of leading or trailing padding, newlines inside quoted fields,
@@ -45,14 +47,24 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
-def write_staging(df: DataFrame, path: str, fmt: str = "parquet", only_files: bool = False) -> None:
+def write_staging(df: DataFrame, path: str, fmt: str = "parquet", only_files: bool = False,
+                  emptied: DataFrame | None = None) -> None:
     """Write clean rows as staging, one partition folder per ``source_file``.
 
     By default the whole staging folder is replaced, so files that were removed
     or rejected since the last run leave no rows behind. With ``only_files`` the
     write replaces only the partitions of the source files present in ``df`` and
-    leaves every other file's partition untouched (a re-delivery).
+    leaves every other file's partition untouched (a re-delivery). The files
+    named in ``emptied`` (one ``source_file`` column) get a partition holding a
+    single marker row with a null ``video_id``, which staging readers skip: a
+    re-delivered file that yields no rows then leaves no stale rows behind.
     """
+    if emptied is not None:
+        markers = emptied.select("source_file").distinct()
+        for f in df.schema.fields:
+            if f.name != "source_file":
+                markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
+        df = df.unionByName(markers.select(*df.columns))
     writer = (
         df.write.mode("overwrite")
         .format(fmt)
@@ -73,7 +85,8 @@ def read_staging(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     )
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    return reader.load(path).select(*schema.fieldNames())
+    # Clean rows always carry a video id; rows without one are emptied-file markers.
+    return reader.load(path).where(F.col("video_id").isNotNull()).select(*schema.fieldNames())
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
@@ -88,3 +101,21 @@ def read_jdbc(spark: SparkSession, url: str, table: str,
     props = dict(properties or {})
     props.setdefault("pushDownPredicate", "false")
     return spark.read.jdbc(url=url, table=table, properties=props)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the folder holds a completely written table: Spark's file commit
+    protocol writes the ``_SUCCESS`` marker only after every file is in place."""
+    try:
+        spark.read.format("binaryFile").load(f"{path.rstrip('/')}/_SUCCESS")
+    except AnalysisException:
+        return False
+    return True
+
+
+def read_complete_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a table folder only if it was completely written; a folder left by an
+    interrupted write is refused rather than read as if whole."""
+    if not is_complete(spark, path):
+        raise FileNotFoundError(f"{path} is not a completely written table")
+    return read_table(spark, path, fmt)
