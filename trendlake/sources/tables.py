@@ -55,14 +55,17 @@ def write_staging(df: DataFrame, path: str, fmt: str = "parquet", only_files: bo
     or rejected since the last run leave no rows behind. With ``only_files`` the
     write replaces only the partitions of the source files present in ``df`` and
     leaves every other file's partition untouched (a re-delivery). The files
-    named in ``emptied`` (one ``source_file`` column) get a partition holding a
-    single marker row with a null ``video_id``, which staging readers skip: a
-    re-delivered file that yields no rows then leaves no stale rows behind.
+    named in ``emptied`` (a ``source_file`` column and optionally the delivery's
+    ``loaded_at``) get a partition holding a single marker row with a null
+    ``video_id``, which staging readers skip: a re-delivered file that yields no
+    rows then leaves no stale rows behind, and the marker still records which
+    delivery was staged last.
     """
     if emptied is not None:
-        markers = emptied.select("source_file").distinct()
+        keep = [c for c in ("source_file", "loaded_at") if c in emptied.columns]
+        markers = emptied.select(*keep).dropDuplicates(["source_file"])
         for f in df.schema.fields:
-            if f.name != "source_file":
+            if f.name not in keep:
                 markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
         df = df.unionByName(markers.select(*df.columns))
     writer = (
@@ -76,8 +79,10 @@ def write_staging(df: DataFrame, path: str, fmt: str = "parquet", only_files: bo
     writer.save(path)
 
 
-def read_staging(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read staging back as one typed table; ``source_file`` comes from the folders."""
+def read_staging(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
+                 with_markers: bool = False) -> DataFrame:
+    """Read staging back as one typed table; ``source_file`` comes from the folders.
+    Emptied-file markers are skipped unless ``with_markers``."""
     reader = (
         spark.read.format(fmt)
         .schema(schema)
@@ -85,8 +90,9 @@ def read_staging(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     )
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
+    rows = reader.load(path).select(*schema.fieldNames())
     # Clean rows always carry a video id; rows without one are emptied-file markers.
-    return reader.load(path).where(F.col("video_id").isNotNull()).select(*schema.fieldNames())
+    return rows if with_markers else rows.where(F.col("video_id").isNotNull())
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
