@@ -118,3 +118,21 @@ def test_staging_read_back_matches_clean(spark, sf_dir, tmp_path):
     clean = clean_rows(spark, sf_dir)
     write_staging(clean, str(tmp_path))
     assert rows(read_staging(spark, str(tmp_path), CLEAN_SCHEMA)) == rows(clean, list(CLEAN_COLUMNS))
+
+
+LANDING_SQL_CASES = [
+    ("land_raw_files", "LAND_RAW_FILES_SQL"),
+    ("parse_landed_categories", "PARSE_LANDED_CATEGORIES_SQL"),
+    ("staging_csv_round_trip", "STAGING_CSV_ROUND_TRIP_SQL"),
+    ("table_round_trip", "TABLE_ROUND_TRIP_SQL"),
+    ("publish_to_database", "PUBLISH_TO_DATABASE_SQL"),
+    ("publish_analytics", "PUBLISH_ANALYTICS_SQL"),
+]
+
+
+@pytest.mark.parametrize("job,sql", LANDING_SQL_CASES, ids=[c[0] for c in LANDING_SQL_CASES])
+def test_jobs_match_reference_sql(spark, test_data_root, job, sql):
+    from conftest import assert_same_rows
+    from trendlake.plans import landing_sql
+    d = os.path.join(test_data_root, "sf0.01")
+    assert assert_same_rows(getattr(P, job)(spark, d), d, getattr(landing_sql, sql)) > 0

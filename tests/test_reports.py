@@ -62,3 +62,19 @@ def test_matches_reference_sql(spark, test_data_root, job, sql, which):
     n = assert_same_rows(job(spark, d), d, sql)
     if which != "odd":
         assert n > 0
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_quarantine_matches_reference_sql(spark, test_data_root, tmp_path, which):
+    d = os.path.join(test_data_root, which)
+    assert assert_same_rows(R.quarantine_rejected_rows(spark, d, str(tmp_path)), d,
+                            S.QUARANTINE_REJECTED_ROWS_SQL) > 0
+
+
+def test_quarantine_plus_clean_is_raw(spark, sf_dir, tmp_path):
+    from trendlake.plans.common import clean_rows, raw_rows
+    q = R.quarantine_rejected_rows(spark, sf_dir, str(tmp_path)).groupBy("source_file").count()
+    c = clean_rows(spark, sf_dir).groupBy("source_file").count()
+    r = raw_rows(spark, sf_dir).groupBy("source_file").count()
+    both = q.unionByName(c).groupBy("source_file").sum("count")
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, r.collect()))

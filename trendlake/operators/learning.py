@@ -9,7 +9,8 @@ import datetime as dt
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, StandardScaler, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, IndexToString, StandardScaler, StringIndexer, \
+    VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,35 +62,62 @@ def channel_engagement_clusters(clean: DataFrame, k: int = 4, seed: int = 7) ->
 
 def video_category_examples(clean: DataFrame) -> DataFrame:
     """Per video: its label (most frequent non-null category, ties to the smallest),
-    its first trending day, and its text tokens from channel, titles and tags."""
+    its first trending day, its channel (the least channel title on its rows) and
+    the distinct word and tag tokens of all its titles and tags."""
     label = main_category(clean, "video_id").withColumnRenamed("main_category", "label")
     tokens = clean.select(
         "video_id",
         F.concat(
-            F.array(F.concat(F.lit("channel="), F.coalesce("channel_title", F.lit("")))),
             F.transform(words(F.lower("title")), lambda w: F.concat(F.lit("word="), w)),
             F.transform(tag_array(F.col("tags")), lambda t: F.concat(F.lit("tag="), t)),
         ).alias("tokens"),
     ).select("video_id", F.explode("tokens").alias("token")).distinct()
     docs = tokens.groupBy("video_id").agg(F.collect_list("token").alias("tokens"))
-    firsts = clean.groupBy("video_id").agg(F.min("trending_date").alias("first_day"))
-    return firsts.join(docs, "video_id").join(label, "video_id", "left")
+    videos = clean.groupBy("video_id").agg(
+        F.min("trending_date").alias("first_day"), F.min("channel_title").alias("channel")
+    )
+    return (
+        videos.join(docs, "video_id", "left")
+        .withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>")))
+        .join(label, "video_id", "left")
+    )
 
 
 def category_classifier(clean: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame:
-    """Predict the category of videos first trending on or after ``cutoff`` from a
-    multinomial naive Bayes model over hashed channel, title-word and tag tokens,
-    trained on videos first trending before it. The label never enters features."""
+    """Predict the category of videos first trending on or after ``cutoff`` from
+    what was learned on videos first trending before it.
+
+    Two learned parts, the first that applies wins: the category a channel's
+    training videos most often have (a channel usually keeps to one or two
+    categories), and, for channels without training videos, a multinomial naive
+    Bayes model over hashed title-word and tag tokens. The label never enters
+    the features of a predicted video."""
     examples = video_category_examples(clean)
-    train = examples.where((F.col("first_day") < F.lit(cutoff)) & F.col("label").isNotNull())
-    test = examples.where((F.col("first_day") >= F.lit(cutoff)) & F.col("label").isNotNull())
-    model = Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 18),
+    known = examples.where(F.col("label").isNotNull())
+    train = known.where(F.col("first_day") < F.lit(cutoff))
+    test = known.where(F.col("first_day") >= F.lit(cutoff)).drop("label")
+
+    by_channel = (
+        train.where(F.col("channel").isNotNull())
+        .groupBy("channel", "label")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("channel")
+        .agg(F.min(F.struct(F.negative("n").alias("n"), F.col("label").alias("l")))["l"]
+             .alias("channel_guess"))
+    )
+    text = Pipeline(stages=[
+        StringIndexer(inputCol="label_text", outputCol="y"),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16),
         IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="y", smoothing=0.1, modelType="multinomial"),
-    ]).fit(train.withColumn("y", F.col("label").cast("double")))
-    return model.transform(test.drop("label")).select(
-        "video_id", F.col("prediction").cast("int").alias("predicted_category")
+        NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial"),
+    ]).fit(train.withColumn("label_text", F.col("label").cast("string")))
+    # The model predicts label indices; map them back to category ids.
+    to_label = IndexToString(inputCol="prediction", outputCol="text_guess",
+                             labels=text.stages[0].labels)
+    guessed = to_label.transform(text.transform(test)).select("video_id", "channel", "text_guess")
+    return guessed.join(by_channel, "channel", "left").select(
+        "video_id",
+        F.coalesce(F.col("channel_guess"), F.col("text_guess").cast("int")).alias("predicted_category"),
     )
 
 

@@ -13,7 +13,8 @@ from trendlake.functions.text import flag_set
 from trendlake.operators import learning, profiles, quality, regions, sketches, similarity, text, videos
 from trendlake.plans.common import clean_rows, raw_rows
 from trendlake.operators.cleaning import clean
-from trendlake.session import read_source
+from trendlake.session import new_run_dir, read_source
+from trendlake.sources.tables import read_table, write_staging, write_table
 from trendlake.sources.categories import category_names as flatten_categories
 
 
@@ -244,3 +245,14 @@ def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows delivered in more than one file."""
     return quality.cross_file_duplicates(raw_rows(spark, data_dir))
+
+
+def quarantine_rejected_rows(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Clean the raw rows into staging and write every dropped row, with the first
+    reason it was dropped, to a quarantine table beside staging; returns the
+    quarantine table."""
+    root = root or new_run_dir(spark, "quarantine")
+    raw = raw_rows(spark, data_dir)
+    write_staging(clean(raw), f"{root}/staging")
+    write_table(quality.quarantine_rejected_rows(raw), f"{root}/quarantine")
+    return read_table(spark, f"{root}/quarantine")

@@ -342,3 +342,22 @@ GROUP BY video_id, trending_date, title, channel_title, category_id, publish_tim
          video_error_or_removed, description
 HAVING count(DISTINCT source_file) >= 2
 """
+
+QUARANTINE_REJECTED_ROWS_SQL = f"""
+WITH n AS ({NORMALIZED_ROWS_SQL}),
+g AS (SELECT source_file, loaded_at, video_id, trending_date, title, channel_title, category_id,
+             publish_time, tags, views, likes, dislikes, comment_count, thumbnail_link,
+             comments_disabled, ratings_disabled, video_error_or_removed, description,
+             count(*) AS copies
+      FROM n GROUP BY ALL),
+dup AS (SELECT source_file, video_id, trending_date, title, publish_time, 'duplicate' AS reason,
+               unnest(range(copies - 1)) AS i FROM g),
+kept AS (SELECT source_file, video_id, trending_date, title, publish_time,
+                CASE WHEN video_id IS NULL OR title IS NULL THEN 'missing_required'
+                     WHEN ({trending_day_sql('trending_date')}) IS NULL
+                       OR ({publish_ts_sql('publish_time')}) IS NULL THEN 'invalid_date' END AS reason
+         FROM g)
+SELECT source_file, video_id, trending_date, title, publish_time, reason FROM dup
+UNION ALL
+SELECT source_file, video_id, trending_date, title, publish_time, reason FROM kept WHERE reason IS NOT NULL
+"""
