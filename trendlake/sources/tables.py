@@ -68,8 +68,11 @@ def write_staging(df: DataFrame, path: str, fmt: str = "parquet", only_files: bo
             if f.name not in keep:
                 markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
         df = df.unionByName(markers.select(*df.columns))
+    # Group each file's rows into few tasks before the partitioned write, so a
+    # partition folder gets a few files rather than one per upstream task;
+    # adaptive execution splits a very large file's rows over several tasks.
     writer = (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "source_file").write.mode("overwrite")
         .format(fmt)
         .partitionBy("source_file")
         .option("partitionOverwriteMode", "dynamic" if only_files else "static")
