@@ -143,3 +143,21 @@ def test_channel_clusters_cover_channels(clean01):
     assert {r[1] for r in rows} <= set(range(4))
     profile = learning.channel_engagement_profile(clean01)
     assert profile.count() == len(rows)
+
+
+def test_exact_median_with_a_hot_category(spark):
+    import random
+    rng = random.Random(5)
+    # Made-up rows: one category holds a third of them, values repeat, nulls occur.
+    rows = [(1, rng.randint(0, 50)) for _ in range(3000)]
+    rows += [(rng.randint(2, 40), rng.choice([None, rng.randint(0, 10**6)])) for _ in range(6000)]
+    rows += [(None, rng.randint(0, 9)) for _ in range(301)]
+    rows += [(7, 5)] * 4
+    df = spark.createDataFrame(rows, "category_id int, views long").repartition(5)
+    got = {r.category_id: (r.n, r.median_views) for r in
+           sketches.exact_median_views_by_category(df, buckets=8).collect()}
+    pdf = pd.DataFrame(rows, columns=["category_id", "views"]).dropna(subset=["views"])
+    want = {}
+    for cat, g in pdf.groupby(pdf.category_id.fillna(-1)):
+        want[None if cat == -1 else int(cat)] = (len(g), float(g.views.median()))
+    assert got == want
