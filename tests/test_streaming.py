@@ -63,7 +63,7 @@ def test_stream_snapshot_top_and_alerts(spark, landed):
     clean = clean_rows(spark, sf_dir)
     out = _run_in_rounds(spark, sf_dir, f"{root}/snap", S.stream_latest_snapshot_upsert)
     want = latest_video_snapshot(clean).drop("title", "channel_title")
-    assert rows(VersionedTable(out).read(spark).select(*want.columns)) == rows(want)
+    assert rows(S.snapshot_table(spark, out).select(*want.columns)) == rows(want)
     out = _run_in_rounds(spark, sf_dir, f"{root}/top", S.stream_top_videos)
     assert [tuple(r) for r in VersionedTable(out).read(spark).collect()] == \
         [tuple(r) for r in top_videos_by_views(clean).collect()]

@@ -12,13 +12,16 @@ every micro-batch cleans its own files with the batch cleaning code, then:
   a rerun of the batch rewrites identically;
 * each result table merges the batch into its previous version
   (``trendlake.streaming.state``), using only mergeable partial results:
-  counts and sums, distinct keys, latest-day picks, and bounded top-k lists.
+  counts and sums, distinct keys, latest-day picks, and bounded top-k lists;
+* the keyed snapshot table is upserted in place, bucket by bucket, with a
+  merge that is idempotent by construction.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -208,11 +211,42 @@ def _snapshot_partials(raw: DataFrame) -> DataFrame:
     return _snapshot_pick(rows)
 
 
-def stream_latest_snapshot_upsert(raw: DataFrame, result_root: str, checkpoint: str) -> None:
-    """Upsert each video's latest counters per region as files land. A row for an
-    older day never replaces newer state; rows of the same day keep the greatest
-    value of each counter, so repeated files never lower one."""
-    _merge_stream(raw, VersionedTable(result_root), checkpoint, _snapshot_partials, _snapshot_pick)
+def stream_latest_snapshot_upsert(raw: DataFrame, table_dir: str, checkpoint: str,
+                                  buckets: int = 32) -> None:
+    """Upsert each video's latest counters per region into a keyed table as files
+    land. The table is partitioned by a hash bucket of the key; every micro-batch
+    merges its rows into the buckets it touches and rewrites only those. A row
+    for an older day never replaces newer state, and rows of the same day keep
+    the greatest value of each counter, so the merge is idempotent: a rerun batch
+    or a repeated file leaves the table as it was."""
+    def bucket_of(df: DataFrame) -> DataFrame:
+        return df.withColumn(
+            "bucket", F.pmod(F.xxhash64("region", "video_id"), F.lit(buckets)).cast("int")
+        )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        part = bucket_of(_snapshot_partials(batch))
+        try:
+            current = spark.read.parquet(table_dir)
+        except AnalysisException:
+            current = None
+        if current is not None:
+            touched = part.select("bucket").distinct()
+            part = part.unionByName(current.join(touched, "bucket", "left_semi"))
+        merged = bucket_of(_snapshot_pick(part.drop("bucket")))
+        # The merged buckets are read from the table they replace, so the lineage
+        # is cut before the write.
+        merged = merged.checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table_dir))
+
+    _run(raw, checkpoint, handle)
+
+
+def snapshot_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The keyed snapshot table without its bucket column."""
+    return spark.read.parquet(table_dir).drop("bucket")
 
 
 # ----------------------------------------------------------------- top videos
