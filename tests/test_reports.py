@@ -47,6 +47,8 @@ CASES = [
     (R.late_rows_report, S.LATE_ROWS_REPORT_SQL),
     (R.file_quality_report, S.FILE_QUALITY_REPORT_SQL),
     (R.cross_file_duplicates, S.CROSS_FILE_DUPLICATES_SQL),
+    (R.channel_rename_candidates, S.CHANNEL_RENAME_CANDIDATES_SQL),
+    (R.category_title_conflicts, S.CATEGORY_TITLE_CONFLICTS_SQL),
 ]
 
 # Reports whose qualifying rows are rare enough that only the larger tables hold any.

@@ -16,6 +16,7 @@ from trendlake.operators.cleaning import clean
 from trendlake.session import new_run_dir, read_source
 from trendlake.sources.tables import read_table, write_staging, write_table
 from trendlake.sources.categories import category_names as flatten_categories
+from trendlake.sources.categories import category_title_conflicts as conflicting_titles
 
 
 def video_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,3 +257,13 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str, root: str | Non
     write_staging(clean(raw), f"{root}/staging")
     write_table(quality.quarantine_rejected_rows(raw), f"{root}/quarantine")
     return read_table(spark, f"{root}/quarantine")
+
+
+def channel_rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Channel titles that differ only in case or padding from another one."""
+    return quality.channel_rename_candidates(clean_rows(spark, data_dir))
+
+
+def category_title_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category ids a region lists twice with different titles."""
+    return conflicting_titles(read_source(spark, data_dir, "category_docs"))

@@ -361,3 +361,19 @@ SELECT source_file, video_id, trending_date, title, publish_time, reason FROM du
 UNION ALL
 SELECT source_file, video_id, trending_date, title, publish_time, reason FROM kept WHERE reason IS NOT NULL
 """
+
+CHANNEL_RENAME_CANDIDATES_SQL = f"""{_CLEAN},
+t AS (SELECT channel_title, count(*) AS row_count,
+             lower(upper(trim(channel_title, {_WS_CHARS}))) AS channel_key
+      FROM clean WHERE channel_title IS NOT NULL GROUP BY channel_title),
+v AS (SELECT channel_key, count(*) AS variants FROM t GROUP BY 1 HAVING count(*) > 1)
+SELECT t.channel_key, t.channel_title, v.variants, t.row_count FROM t JOIN v USING (channel_key)
+"""
+
+CATEGORY_TITLE_CONFLICTS_SQL = """
+WITH items AS (SELECT region, unnest(items) AS item FROM category_docs),
+g AS (SELECT region, item.id AS id, list_sort(list(DISTINCT item.snippet.title)) AS titles,
+             count(*) AS items
+      FROM items GROUP BY 1, 2)
+SELECT region, id, titles, items FROM g WHERE len(titles) > 1
+"""

@@ -26,3 +26,19 @@ def category_names(docs: DataFrame) -> DataFrame:
     return typed.groupBy("region", "category_id").agg(first.alias("f")).select(
         "region", "category_id", "f.category_title", "f.assignable"
     )
+
+
+def category_title_conflicts(docs: DataFrame) -> DataFrame:
+    """Category ids listed more than once in one region's document with differing
+    titles: the region, the id, the sorted distinct titles and the item count."""
+    items = docs.select("region", F.explode("items").alias("item")).select(
+        "region", F.col("item.id").alias("id"), F.col("item.snippet.title").alias("title")
+    )
+    return (
+        items.groupBy("region", "id")
+        .agg(
+            F.array_sort(F.collect_set("title")).alias("titles"),
+            F.count(F.lit(1)).alias("items"),
+        )
+        .where(F.size("titles") > 1)
+    )
