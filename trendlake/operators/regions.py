@@ -157,3 +157,19 @@ def channel_category_mix(clean: DataFrame) -> DataFrame:
     )
     total = F.sum("row_count").over(Window.partitionBy("channel_title"))
     return counts.withColumn("share", F.col("row_count") / total)
+
+
+def video_region_first_seen(clean: DataFrame) -> DataFrame:
+    """How a video spread across regions: per (video, region), its first trending
+    day there, the region where the video trended first (ties to the smaller
+    code) and the days from that first day to this region's."""
+    firsts = with_region(clean).groupBy("video_id", "region").agg(
+        F.min("trending_date").alias("first_day")
+    )
+    # Each window holds one row per region of one video.
+    origin = F.min(F.struct("first_day", "region")).over(Window.partitionBy("video_id"))
+    return firsts.select(
+        "video_id", "region", "first_day",
+        origin["region"].alias("first_region"),
+        F.datediff("first_day", origin["first_day"]).alias("lag_days"),
+    )

@@ -267,3 +267,9 @@ def channel_rename_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_title_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category ids a region lists twice with different titles."""
     return conflicting_titles(read_source(spark, data_dir, "category_docs"))
+
+
+def video_region_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video and region, the first trending day and the lag behind the
+    video's first region."""
+    return regions.video_region_first_seen(clean_rows(spark, data_dir))

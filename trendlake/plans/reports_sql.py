@@ -377,3 +377,11 @@ g AS (SELECT region, item.id AS id, list_sort(list(DISTINCT item.snippet.title))
       FROM items GROUP BY 1, 2)
 SELECT region, id, titles, items FROM g WHERE len(titles) > 1
 """
+
+VIDEO_REGION_FIRST_SEEN_SQL = f"""{_CLEAN},
+f AS (SELECT video_id, region, min(trending_date) AS first_day FROM r GROUP BY 1, 2),
+o AS (SELECT video_id, arg_min(region, (first_day, region)) AS first_region, min(first_day) AS d0
+      FROM f GROUP BY 1)
+SELECT f.video_id, f.region, f.first_day, o.first_region, CAST(f.first_day - o.d0 AS INTEGER) AS lag_days
+FROM f JOIN o USING (video_id)
+"""
