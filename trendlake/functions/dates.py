@@ -29,7 +29,7 @@ def parse_trending_date(col: Column) -> Column:
     Any other shape, or a day that does not exist in its month, gives null.
     """
     shaped = col.rlike(TRENDING_DATE_PATTERN)
-    yy = F.regexp_extract(col, TRENDING_DATE_PATTERN, 1).cast("int")
+    yy = F.regexp_extract(col, TRENDING_DATE_PATTERN, 1).try_cast("int")
     day = F.regexp_extract(col, TRENDING_DATE_PATTERN, 2)
     month = F.regexp_extract(col, TRENDING_DATE_PATTERN, 3)
     year = F.when(yy < 69, yy + 2000).otherwise(yy + 1900)
