@@ -4,9 +4,10 @@ Videos with identical word sets are merged first, so a title reused by many
 videos is hashed once. Each distinct word set gets ``bands * rows`` MinHash
 values computed in place with higher-order functions (no per-word explosion);
 sets that agree on every value of at least one band become candidates, and each
-candidate pair is then scored with the exact Jaccard index. With 20 bands of 5
-rows, a pair of similarity 0.8 becomes a candidate with probability above 0.999
-and a pair of similarity 0.3 with probability under 0.05.
+candidate pair is then scored with the exact Jaccard index. With 30 bands of 8
+rows, a pair of similarity 0.8 becomes a candidate with probability 0.996, a
+pair of similarity 0.5 with probability 0.11 and one of 0.3 with 0.002, so
+titles that merely share common words rarely become candidates.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ def title_word_sets(clean: DataFrame) -> DataFrame:
     ).where(F.size("words") >= MIN_WORDS)
 
 
-def near_duplicate_titles(clean: DataFrame, threshold: float = 0.7, bands: int = 20,
-                          rows: int = 5) -> DataFrame:
+def near_duplicate_titles(clean: DataFrame, threshold: float = 0.7, bands: int = 30,
+                          rows: int = 8) -> DataFrame:
     """Pairs of different videos (video_a < video_b) whose title word sets have a
     Jaccard index of at least ``threshold``, with that exact index."""
     # The sorted words joined by a space are an exact key of the word set, since
