@@ -32,9 +32,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     single machine is the whole cluster; a cluster session must name a shared one.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
-        return root.rstrip("/")
+        # Make DataFrame.checkpoint() use the named folder as well.
+        sc.setCheckpointDir(root)
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "

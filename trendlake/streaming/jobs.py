@@ -32,6 +32,7 @@ from trendlake.operators.cleaning import clean
 from trendlake.operators.quality import late_rows_report
 from trendlake.plans.jobs import reload_deliveries
 from trendlake.schema import CLEAN_SCHEMA, RAW_SCHEMA
+from trendlake.session import checkpoint_root
 from trendlake.sources.landing import validate_raw_files
 from trendlake.sources.tables import read_staging, write_staging
 from trendlake.streaming.state import VersionedTable
@@ -237,6 +238,7 @@ def stream_latest_snapshot_upsert(raw: DataFrame, table_dir: str, checkpoint: st
         merged = bucket_of(_snapshot_pick(part.drop("bucket")))
         # The merged buckets are read from the table they replace, so the lineage
         # is cut before the write.
+        checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table_dir))
