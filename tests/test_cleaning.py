@@ -91,3 +91,10 @@ def test_integers(spark):
 def test_strip(spark):
     got = _one(spark, strip_ws, ["\t Alpha\u00a0", "\u3000x y\r\n", "\u200bz\u200b", "  ", None])
     assert got == ["Alpha", "x y", "\u200bz\u200b", "", None]
+
+
+def test_publish_time_extra_formats(spark):
+    got = _one(spark, lambda c: parse_publish_time(c, ("dd/MM/yyyy", "HH:mm:ss dd.MM.yyyy")),
+               ["13/11/2017", "17:13:01 13.11.2017", "2017-11-13T17:13:01Z", "junk"])
+    assert got == [dt.datetime(2017, 11, 13), dt.datetime(2017, 11, 13, 17, 13, 1),
+                   dt.datetime(2017, 11, 13, 17, 13, 1), None]

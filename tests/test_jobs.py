@@ -136,3 +136,22 @@ def test_jobs_match_reference_sql(spark, test_data_root, job, sql):
     from trendlake.plans import landing_sql
     d = os.path.join(test_data_root, "sf0.01")
     assert assert_same_rows(getattr(P, job)(spark, d), d, getattr(landing_sql, sql)) > 0
+
+
+def test_folder_jobs(spark, tmp_path):
+    # Made-up landing folder with one good file, one bad file and a category file.
+    src = tmp_path / "landing"
+    src.mkdir()
+    header = ",".join(["video_id", "trending_date", "title", "publish_time", "views"])
+    (src / "US.csv").write_text(header + "\nv1,20.01.02,T,2020-02-01T00:00:00Z,5\n")
+    (src / "GB.csv").write_text("video_id,title\nv2,T\n")
+    (src / "US_category_id.json").write_text('{"items": []}')
+    from trendlake.sources.landing import land_raw, validate_files
+    assert {r.kind: r.files for r in land_raw(spark, str(src), str(tmp_path / "raw")).collect()} == \
+        {"video": 2, "category": 1}
+    assert {r.path.rsplit("/", 1)[-1]: r.reason for r in validate_files(spark, str(src)).collect()} == \
+        {"US.csv": None, "GB.csv": "missing_column"}
+    staged = jobs.run_cleaning(spark, str(src), str(tmp_path / "staging"), str(tmp_path / "report"))
+    assert [r.video_id for r in staged.collect()] == ["v1"]
+    report = jobs.run_analytics(spark, str(tmp_path / "staging"), str(tmp_path / "processed"))
+    assert {r.table_name: r.row_count for r in report.collect()}["channel_statistics"] == 1

@@ -39,10 +39,12 @@ def parse_trending_date(col: Column) -> Column:
     return F.when(shaped, iso.try_cast("date"))
 
 
-def parse_publish_time(col: Column) -> Column:
+def parse_publish_time(col: Column, extra_formats: tuple[str, ...] = ()) -> Column:
     """Parse ISO-8601 upload-time text into a timestamp; text without a zone is UTC.
 
-    Impossible calendar or clock values and every other shape give null.
+    Impossible calendar or clock values and every other shape give null, unless
+    one of ``extra_formats`` (Spark datetime patterns, read as UTC wall-clock
+    time when they carry no zone) accepts the text.
     """
     p = PUBLISH_TIME_PATTERN
     shaped = col.rlike(p)
@@ -51,7 +53,12 @@ def parse_publish_time(col: Column) -> Column:
     fraction = F.regexp_extract(col, p, 3)
     zone = F.coalesce(F.nullif(F.regexp_extract(col, p, 4), F.lit("")), F.lit("Z"))
     canonical = F.concat(date, F.lit("T"), clock, fraction, zone)
-    return F.when(shaped, canonical.try_cast("timestamp"))
+    parsed = F.when(shaped, canonical.try_cast("timestamp"))
+    for fmt in extra_formats:
+        # The pattern reads wall-clock time in the session zone; shift it to UTC.
+        local = F.try_to_timestamp(col, F.lit(fmt))
+        parsed = F.coalesce(parsed, F.to_utc_timestamp(local, F.current_timezone()))
+    return parsed
 
 
 def utc_date(ts: Column) -> Column:

@@ -21,15 +21,15 @@ from pyspark.sql import types as T
 
 from trendlake.functions.dates import parse_publish_time, parse_trending_date
 from trendlake.functions.numbers import parse_integer
-from trendlake.functions.text import fill_and_strip, null_if_token, strip_ws
+from trendlake.functions.text import NULL_TOKENS, fill_and_strip, strip_ws
 from trendlake.schema import CLEAN_COLUMNS, COUNTER_COLUMNS
 
 
-def normalize_null_tokens(df: DataFrame) -> DataFrame:
+def normalize_null_tokens(df: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Replace null tokens with nulls in every string column; other columns pass."""
     return df.select(
         [
-            null_if_token(F.col(f.name)).alias(f.name)
+            F.when(~F.col(f.name).isin(*tokens), F.col(f.name)).alias(f.name)
             if isinstance(f.dataType, T.StringType)
             else F.col(f.name)
             for f in df.schema.fields
@@ -47,9 +47,9 @@ def dedupe_within_file(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def drop_missing_required(df: DataFrame) -> DataFrame:
-    """Drop rows whose video_id or title is null; blank titles stay."""
-    return df.where(F.col("video_id").isNotNull() & F.col("title").isNotNull())
+def drop_missing_required(df: DataFrame, columns: tuple[str, ...] = ("video_id", "title")) -> DataFrame:
+    """Drop rows where any of ``columns`` is null; blank titles stay."""
+    return df.dropna(subset=list(columns))
 
 
 def with_parsed_dates(df: DataFrame) -> DataFrame:
