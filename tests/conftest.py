@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test table folders, and a comparer
-of Spark results with reference SQL run by DuckDB over the same Parquet tables."""
+of Spark results with cross-check SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Analytics tables and dashboard queries against reference SQL, the fixed-order
+"""Analytics tables and dashboard queries against cross-check SQL, the fixed-order
 tables compared in order, plus the laws that tie them to the clean row count."""
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql, ordered, which):
+def test_matches_check_sql(spark, sf_dir, odd_dir, job, sql, ordered, which):
     d = sf_dir if which == "sf" else odd_dir
     assert assert_same_rows(job(spark, d), d, sql, ordered=ordered) > 0
 

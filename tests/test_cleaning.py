@@ -1,4 +1,4 @@
-"""Cleaning steps against reference SQL on the test tables, plus scalar edge cases."""
+"""Cleaning steps against cross-check SQL on the test tables, plus scalar edge cases."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql, which):
+def test_matches_check_sql(spark, sf_dir, odd_dir, job, sql, which):
     d = sf_dir if which == "sf" else odd_dir
     assert assert_same_rows(job(spark, d), d, sql) > 0
 

@@ -131,7 +131,7 @@ LANDING_SQL_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", LANDING_SQL_CASES, ids=[c[0] for c in LANDING_SQL_CASES])
-def test_jobs_match_reference_sql(spark, test_data_root, job, sql):
+def test_jobs_match_check_sql(spark, test_data_root, job, sql):
     from conftest import assert_same_rows
     from trendlake.plans import landing_sql
     d = os.path.join(test_data_root, "sf0.01")

@@ -1,4 +1,4 @@
-"""Exact reports against reference SQL on the test tables."""
+"""Exact reports against cross-check SQL on the test tables."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ NEEDS_LARGER = {"removed_videos_report", "tag_cooccurrence_pairs"}
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, test_data_root, job, sql, which):
+def test_matches_check_sql(spark, test_data_root, job, sql, which):
     if which != "odd" and job.__name__ in NEEDS_LARGER:
         which = "sf0.1"
     d = os.path.join(test_data_root, which)
@@ -68,7 +68,7 @@ def test_matches_reference_sql(spark, test_data_root, job, sql, which):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_quarantine_matches_reference_sql(spark, test_data_root, tmp_path, which):
+def test_quarantine_matches_check_sql(spark, test_data_root, tmp_path, which):
     d = os.path.join(test_data_root, which)
     assert assert_same_rows(R.quarantine_rejected_rows(spark, d, str(tmp_path)), d,
                             S.QUARANTINE_REJECTED_ROWS_SQL) > 0

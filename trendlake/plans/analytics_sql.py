@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the analytics tables and dashboard queries.
+"""Cross-check SQL (DuckDB dialect) for the analytics tables and dashboard queries.
 
 Each statement reads the view ``trending_rows`` through ``CLEAN_ROWS_SQL`` and
 restates one table; the tests compare it with the DataFrame code.

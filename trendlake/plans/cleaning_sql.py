@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleaning steps, over a view ``trending_rows``.
+"""Cross-check SQL (DuckDB dialect) for the cleaning steps, over a view ``trending_rows``.
 
 These statements restate, independently of the DataFrame code, what each cleaning
 step returns; the tests run both and compare. ``CLEAN_ROWS_SQL`` is the whole

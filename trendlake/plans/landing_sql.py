@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the landing, publishing and round-trip jobs
+"""Cross-check SQL (DuckDB dialect) for the landing, publishing and round-trip jobs
 whose results SQL can state, over the views ``trending_rows`` and
 ``landing_files``."""
 

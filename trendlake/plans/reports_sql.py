@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact reports, over the views
+"""Cross-check SQL (DuckDB dialect) for the exact reports, over the views
 ``trending_rows`` and ``category_docs``.
 
 Every statement restates one report independently of the DataFrame code; the
