@@ -99,8 +99,13 @@ def read_staging(spark: SparkSession, path: str, schema: T.StructType, fmt: str
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Replace a database table with the rows of ``df``."""
-    df.write.jdbc(url=url, table=table, mode="overwrite", properties=dict(properties or {}))
+    """Replace a database table with the rows of ``df``.
+
+    Unless the properties say otherwise, at most 16 tasks write at once (one
+    connection each) in batches of 10,000 rows, so a large table does not open
+    a connection per partition."""
+    props = {"numPartitions": "16", "batchsize": "10000", **dict(properties or {})}
+    df.write.jdbc(url=url, table=table, mode="overwrite", properties=props)
 
 
 def read_jdbc(spark: SparkSession, url: str, table: str,
