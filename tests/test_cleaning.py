@@ -98,3 +98,104 @@ def test_publish_time_extra_formats(spark):
                ["13/11/2017", "17:13:01 13.11.2017", "2017-11-13T17:13:01Z", "junk"])
     assert got == [dt.datetime(2017, 11, 13), dt.datetime(2017, 11, 13, 17, 13, 1),
                    dt.datetime(2017, 11, 13, 17, 13, 1), None]
+
+
+def _py_trending_date(s):
+    import re as _re
+    m = _re.fullmatch(r"([0-9]{2})\.([0-9]{1,2})\.([0-9]{1,2})", s or "")
+    if not m:
+        return None
+    yy, day, month = (int(g) for g in m.groups())
+    try:
+        return dt.date(2000 + yy if yy < 69 else 1900 + yy, month, day)
+    except ValueError:
+        return None
+
+
+def _py_integer(s, bits=64):
+    import re as _re
+    m = _re.fullmatch(r" *([+-]?[0-9]+)(?:\.0*)? *", s or "")
+    if not m:
+        return None
+    v = int(m.group(1))
+    return v if -(2 ** (bits - 1)) <= v < 2 ** (bits - 1) else None
+
+
+def test_parsers_against_plain_python_on_random_text(spark):
+    import random
+    rng = random.Random(11)
+    # Random short texts built from digits, dots, signs and spaces.
+    alphabet = "0123456789.. +-x"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 9))) for _ in range(3000)]
+    texts += [f"{rng.randint(0, 99):02d}.{rng.randint(0, 32)}.{rng.randint(0, 13)}" for _ in range(2000)]
+    texts += [str(rng.randint(-2 ** 70, 2 ** 70)) + rng.choice(["", ".0", ".00", " ", ".5"]) for _ in range(1000)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select(
+        "s", parse_trending_date(F.col("s")).alias("d"),
+        parse_integer(F.col("s"), "bigint").alias("b"), parse_integer(F.col("s"), "int").alias("i"),
+    ).collect()
+    for r in got:
+        assert r.d == _py_trending_date(r.s), r.s
+        assert r.b == _py_integer(r.s), r.s
+        assert r.i == _py_integer(r.s, 32), r.s
+
+
+def _py_publish_ts(s):
+    import re as _re
+    m = _re.fullmatch(
+        r"([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?)?"
+        r"(Z|[+-][0-9]{2}:[0-9]{2})?", s or "")
+    if not m:
+        return None
+    y, mo, d, h, mi, se, frac, zone = m.groups()
+    try:
+        t = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(se or 0),
+                        int((frac or ".0")[1:].ljust(6, "0")))
+    except ValueError:
+        return None
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        hh, mm = int(zone[1:3]), int(zone[4:6])
+        if hh > 18 or mm > 59 or (hh == 18 and mm > 0):
+            return None
+        t -= sign * dt.timedelta(hours=hh, minutes=mm)
+    return t
+
+
+def test_publish_time_against_plain_python_on_random_text(spark):
+    import random
+    rng = random.Random(3)
+
+    def one():
+        date = f"{rng.randint(1990, 2030)}-{rng.randint(0, 13):02d}-{rng.randint(0, 32):02d}"
+        clock = rng.choice(["", f"{rng.choice('T ')}{rng.randint(0, 25):02d}:{rng.randint(0, 61):02d}:"
+                                f"{rng.randint(0, 61):02d}"])
+        frac = rng.choice(["", "." + "".join(rng.choice("0123456789") for _ in range(rng.randint(1, 8)))]) \
+            if clock else ""
+        zone = rng.choice(["", "Z", f"{rng.choice('+-')}{rng.randint(0, 19):02d}:{rng.choice([0, 30, 45, 60]):02d}"])
+        text = date + clock + frac + zone
+        return rng.choice([text, text, text, " " + text, text + "x", text.replace("-", "/")])
+
+    texts = [one() for _ in range(5000)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    for r in df.select("s", parse_publish_time(F.col("s")).alias("t")).collect():
+        assert r.t == _py_publish_ts(r.s), r.s
+
+
+def test_strip_and_tags_against_plain_python_on_random_text(spark):
+    import random
+    from trendlake.functions.tags import tag_array
+    from trendlake.functions.text import WHITESPACE
+    rng = random.Random(9)
+    pool = list(WHITESPACE) + ["​", "a", "B", "é", "ß", "İ", '"', "|", "x", "[none]", "Ω"]
+    texts = ["".join(rng.choice(pool) for _ in range(rng.randint(0, 12))) for _ in range(4000)]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    rows = df.select("s", strip_ws(F.col("s")).alias("st"), tag_array(F.col("s")).alias("tags")).collect()
+    for r in rows:
+        assert r.st == r.s.strip(), repr(r.s)
+        want = []
+        for piece in r.s.split("|"):
+            tag = piece.strip('"').strip().lower()
+            if tag and tag != "[none]" and tag not in want:
+                want.append(tag)
+        assert r.tags == want, repr(r.s)
