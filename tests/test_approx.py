@@ -161,3 +161,10 @@ def test_exact_median_with_a_hot_category(spark):
     for cat, g in pdf.groupby(pdf.category_id.fillna(-1)):
         want[None if cat == -1 else int(cat)] = (len(g), float(g.views.median()))
     assert got == want
+
+
+def test_models_with_nothing_to_learn_from(clean01):
+    import datetime as dt
+    early = dt.date(1990, 1, 1)
+    assert learning.category_classifier(clean01, cutoff=early).count() == 0
+    assert learning.next_day_views_forecast(clean01, cutoff=early).count() == 0

@@ -96,6 +96,9 @@ def category_classifier(clean: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame
     known = examples.where(F.col("label").isNotNull())
     train = known.where(F.col("first_day") < F.lit(cutoff))
     test = known.where(F.col("first_day") >= F.lit(cutoff)).drop("label")
+    if train.isEmpty():
+        # Nothing to learn from: no video can be predicted.
+        return clean.sparkSession.createDataFrame([], "video_id string, predicted_category int")
 
     by_channel = (
         train.where(F.col("channel").isNotNull())
@@ -159,11 +162,15 @@ def next_day_views_forecast(clean: DataFrame, cutoff: dt.date = CUTOFF) -> DataF
     examples = forecast_examples(clean).withColumn(
         "target", F.log(F.col("views").cast("double")) - F.col("log_prev")
     )
+    train = examples.where(F.col("trending_date") < F.lit(cutoff))
+    if train.isEmpty():
+        return clean.sparkSession.createDataFrame(
+            [], "region string, video_id string, trending_date date, predicted_views double")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FORECAST_FEATURES), outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="target", maxIter=40, maxDepth=4,
                      seed=11, lossType="absolute"),
-    ]).fit(examples.where(F.col("trending_date") < F.lit(cutoff)))
+    ]).fit(train)
     scored = model.transform(examples.where(F.col("trending_date") >= F.lit(cutoff)))
     return scored.select(
         "region", "video_id", "trending_date",
