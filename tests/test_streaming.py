@@ -82,3 +82,23 @@ def test_rerun_batch_is_idempotent(spark, tmp_path):
             .groupBy("k").agg(F.sum("n").alias("n"))
         table.commit(merged, 1)
     assert [tuple(r) for r in table.read(spark).collect()] == [("a", 3)]
+
+
+def test_incremental_ingest_ends_at_the_batch_cleaning(spark, test_data_root, tmp_path):
+    from trendlake.plans import landing as L
+    d = os.path.join(test_data_root, "sf0.01")
+    files = L.landing_files(spark, d)
+    paths = [r[0] for r in files.orderBy("modified", "path").select("path").collect()]
+    landing, staging = str(tmp_path / "landing"), str(tmp_path / "staging")
+    half = len(paths) // 2
+    for i, group in enumerate((paths[:half], paths[half:])):
+        for j, p in enumerate(group):
+            files.where(F.col("path") == p).coalesce(1).write.mode("append").parquet(
+                os.path.join(landing, f"round={i}", f"delivery={j}"))
+        S.incremental_landing_ingest(S.delivery_arrivals(spark, landing, files_per_batch=5), staging,
+                                     str(tmp_path / "report"), str(tmp_path / "ck"))
+    got = S.staged_rows(spark, staging)
+    want = L.clean_landed_files(spark, d, str(tmp_path / "batch"))
+    assert rows(got) == rows(want.select(*got.columns))
+    report = VersionedTable(str(tmp_path / "report")).read(spark)
+    assert report.count() == files.where(F.col("path").endswith(".csv")).count()
