@@ -50,6 +50,7 @@ CASES = [
     (R.channel_rename_candidates, S.CHANNEL_RENAME_CANDIDATES_SQL),
     (R.category_title_conflicts, S.CATEGORY_TITLE_CONFLICTS_SQL),
     (R.video_region_first_seen, S.VIDEO_REGION_FIRST_SEEN_SQL),
+    (R.channel_focus_shifts, S.CHANNEL_FOCUS_SHIFTS_SQL),
 ]
 
 # Reports whose qualifying rows are rare enough that only the larger tables hold any.

@@ -231,3 +231,26 @@ def removed_videos_report(clean: DataFrame, flag: F.Column) -> DataFrame:
         .where("any_flag")
         .drop("any_flag")
     )
+
+
+def channel_focus_shifts(clean: DataFrame) -> DataFrame:
+    """Months in which a channel's main category changed: per channel and month
+    with categorized rows, the month's main category (most rows, ties to the
+    smallest id) is compared with that of the channel's previous such month;
+    one row per change, with both categories."""
+    rows = clean.where(F.col("channel_title").isNotNull() & F.col("category_id").isNotNull())
+    counts = rows.groupBy(
+        "channel_title", F.year("trending_date").alias("year"),
+        F.month("trending_date").alias("month"), "category_id",
+    ).agg(F.count(F.lit(1)).alias("n"))
+    monthly = counts.groupBy("channel_title", "year", "month").agg(
+        F.min(F.struct(F.negative("n").alias("n"), F.col("category_id").alias("c")))["c"]
+        .alias("main_category")
+    )
+    # One row per month of one channel in each window.
+    w = Window.partitionBy("channel_title").orderBy("year", "month")
+    prev = F.lag("main_category").over(w)
+    return monthly.select(
+        "channel_title", "year", "month", prev.alias("from_category"),
+        F.col("main_category").alias("to_category"),
+    ).where(F.col("from_category") != F.col("to_category"))

@@ -273,3 +273,8 @@ def video_region_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per video and region, the first trending day and the lag behind the
     video's first region."""
     return regions.video_region_first_seen(clean_rows(spark, data_dir))
+
+
+def channel_focus_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a channel's main category changed."""
+    return videos.channel_focus_shifts(clean_rows(spark, data_dir))

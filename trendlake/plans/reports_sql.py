@@ -385,3 +385,15 @@ o AS (SELECT video_id, arg_min(region, (first_day, region)) AS first_region, min
 SELECT f.video_id, f.region, f.first_day, o.first_region, CAST(f.first_day - o.d0 AS INTEGER) AS lag_days
 FROM f JOIN o USING (video_id)
 """
+
+CHANNEL_FOCUS_SHIFTS_SQL = f"""{_CLEAN},
+c AS (SELECT channel_title, CAST(year(trending_date) AS INTEGER) AS year,
+             CAST(month(trending_date) AS INTEGER) AS month, category_id, count(*) AS n
+      FROM clean WHERE channel_title IS NOT NULL AND category_id IS NOT NULL GROUP BY 1, 2, 3, 4),
+m AS (SELECT channel_title, year, month, category_id AS main_category FROM (
+        SELECT *, row_number() OVER (PARTITION BY channel_title, year, month
+                                     ORDER BY n DESC, category_id) AS rn FROM c) WHERE rn = 1),
+l AS (SELECT *, lag(main_category) OVER (PARTITION BY channel_title ORDER BY year, month) AS prev FROM m)
+SELECT channel_title, year, month, prev AS from_category, main_category AS to_category
+FROM l WHERE prev <> main_category
+"""
