@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -214,24 +214,22 @@ def calibrate(models: LanguageModels, samples: dict[str, list[str]]) -> None:
 
 def learn_languages(docs: DataFrame, per_language: int = 400, longest: int = 20_000, order: int = 4,
                     text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> LanguageModels:
-    """Fit and calibrate on up to ``per_language`` documents of each language, picked by a
+    """Fit and calibrate on about ``per_language`` documents of each language, drawn by a
     hash of their id among texts of up to ``longest`` characters; a quarter of them only
     calibrates. Rows without a language, or without a letter, teach nothing. Without any
     such row, every text is ``und``."""
     rows = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}") & (F.length(text) <= longest))
-    by_draw = Window.partitionBy("_lang").orderBy("_draw", "_id")
-    picked = (
-        rows.select(F.col(doc_id).alias("_id"), F.col(lang).alias("_lang"), F.xxhash64(doc_id).alias("_draw"))
-        .withColumn("_place", F.row_number().over(by_draw)).where(F.col("_place") <= per_language)
-        .select("_id", "_lang", "_place")
-    )
-    found = rows.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(picked, "_id")
+    # One row per language, like the models themselves.
+    counts = {r["lang"]: r["count"] for r in rows.groupBy(F.col(lang).alias("lang")).count().collect()}
+    if not counts:
+        return LanguageModels()
+    shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_language / n)])
+    draw = F.shiftrightunsigned(F.xxhash64(F.col(doc_id)), 11) * F.lit(2.0 ** -53) / F.element_at(shares, F.col(lang))
+    picked = rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw")).where("draw < 1")
     fit: dict[str, list[str]] = {}
     check: dict[str, list[str]] = {}
-    for row in found.orderBy("_place", "_lang", "_id").collect():
-        (check if row["_place"] % 4 == 0 else fit).setdefault(row["_lang"], []).append(row["_text"])
-    if not fit:
-        return LanguageModels()
+    for row in picked.collect():
+        (check if row["draw"] < 0.25 and row["lang"] in fit else fit).setdefault(row["lang"], []).append(row["text"])
     models = fit_models(fit, order)
     calibrate(models, check)
     return models

@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.llm.common import free_name, text_bytes
-from trendlake.session import checkpoint_root
+from trendlake.llm.common import free_name, stored, text_bytes
 
 #: Rate tables up to this many sources (about 300 bytes each) are broadcast.
 BROADCAST_SOURCES = 20_000
@@ -51,11 +50,10 @@ def repetition_rates(docs: DataFrame, weights: DataFrame, size_ratio: float = 1.
                      source: str = "source", text: str = "text") -> DataFrame:
     """Per source: its mean number of copies (``rate``) such that the output is
     ``size_ratio`` times as large as the input and sources have the target shares."""
-    checkpoint_root(docs.sparkSession)
     sizes = docs.groupBy(F.col(source).alias("_s")).agg(
         F.sum(text_bytes(text)).cast("double").alias("size"))
     joined = sizes.join(weights, F.col("_s").eqNullSafe(F.col("source"))).where("weight > 0")
-    joined = joined.select("source", "size", "weight").checkpoint()
+    joined = stored(joined.select("source", "size", "weight"), "source-sizes")
     totals = joined.agg(F.sum("size"), F.sum("weight")).first()
     whole, weight = (totals[0] or 0.0) * size_ratio, totals[1] or 1.0
     return joined.select("source", (F.col("weight") / weight * whole / F.col("size")).alias("rate"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import extraction, language, mixing, quality, secrets, sharding
+from trendlake.llm import extraction, language, mixing, neardup, quality, secrets, sharding
 from trendlake.llm.common import fold, text_bytes
 from trendlake.session import new_run_dir, read_source
 
@@ -69,3 +69,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in basic],
         F.sha2(listed(of_kinds(*basic)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, and whether it is the one that is kept."""
+    grouped = neardup.near_duplicates(read_source(spark, data_dir, "documents").select("doc_id", "text"))
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
