@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import extraction, language, mixing, neardup, quality, secrets, sharding
+from trendlake.llm import decontamination, extraction, language, mixing, neardup, quality, secrets, sharding
 from trendlake.llm.common import fold, text_bytes
 from trendlake.session import new_run_dir, read_source
 
@@ -75,3 +75,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document, and whether it is the one that is kept."""
     grouped = neardup.near_duplicates(read_source(spark, data_dir, "documents").select("doc_id", "text"))
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def leaked_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of a benchmark item in a document."""
+    return decontamination.benchmark_passages(
+        read_source(spark, data_dir, "documents"), read_source(spark, data_dir, "benchmark"))
