@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import decontamination, extraction, language, mixing, neardup, quality, secrets, sharding
+from trendlake.llm import decontamination, extraction, language, mixing, neardup, quality, scoring, secrets, sharding, spotsigs
 from trendlake.llm.common import fold, text_bytes
 from trendlake.session import new_run_dir, read_source
 
@@ -81,3 +81,16 @@ def leaked_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passage of a benchmark item in a document."""
     return decontamination.benchmark_passages(
         read_source(spark, data_dir, "documents"), read_source(spark, data_dir, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and of its edited copy, and their likeness."""
+    return spotsigs.compare_with_edits(read_source(spark, data_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under counts and under the language model, both
+    learnt from the documents outside fold 0 of 10."""
+    docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 10) == 0
+    return scoring.score_texts(docs.withColumn("held_out", held_out), docs.where(~held_out))
