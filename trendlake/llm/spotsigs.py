@@ -12,6 +12,8 @@ All of it is built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,17 +30,25 @@ ANCHORS = (
 _GAP = "\u0001"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def spot_signatures(text: Column, chain: int = 2) -> Column:
     """Sorted distinct signatures of a text (array<int>). Letters count in lower case,
     anything else only separates words. In a text without a spot, each word is a signature;
     an empty or missing text has one, of the empty word."""
     words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+", " ")
-    marked = F.regexp_replace(words, rf"(?<!\p{{L}})(?:{'|'.join(dict.fromkeys(ANCHORS))})(?!\p{{L}})", _GAP)
+    anchor = rf"(?<!\p{{L}})(?:{'|'.join(dict.fromkeys(ANCHORS))})(?!\p{{L}})"
     link = rf"(?: |{_GAP})+"
-    spots = F.regexp_extract_all(
-        marked, F.lit(rf"{_GAP}(?= (\p{{L}}+(?:{link}\p{{L}}+){{{chain - 1}}}))"), F.lit(1))
-    used = F.when(F.size(spots) > 0, spots).otherwise(F.split(F.trim(words), " "))
-    return F.array_sort(F.array_distinct(F.transform(used, lambda s: F.hash(s))))
+    after = rf"{_GAP}(?= (\p{{L}}+(?:{link}\p{{L}}+){{{chain - 1}}}))"
+
+    def chains(words: Column) -> Column:
+        spots = F.regexp_extract_all(F.regexp_replace(words, anchor, _GAP), F.lit(after), F.lit(1))
+        return _once(spots, lambda s: F.when(F.size(s) > 0, s).otherwise(F.split(F.trim(words), " ")))
+
+    return F.array_sort(F.array_distinct(F.transform(_once(words, chains), lambda s: F.hash(s))))
 
 
 def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
@@ -85,16 +95,13 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     its last third.
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    signed = stored(texts.select(
-        "id", F.length("text").cast("long").alias("n_chars"), F.xxhash64("text").alias("key"),
-        spot_signatures(F.col("text")).alias("marks")).dropDuplicates(["id", "key"]), "fingerprints")
-    order = neighbours(signed, "id")
-    whole = texts.withColumn("key", F.xxhash64("text")).join(
-        signed.select(F.col("id").alias("i"), F.col("key").alias("k"), "n_chars", "marks"),
-        F.col("id").eqNullSafe(F.col("i")) & (F.col("key") == F.col("k"))).drop("i", "k", "key")
-    starts = whole.join(order, "id").groupBy(F.col("before").alias("owner")).agg(
+    order = neighbours(texts.select("id", F.length("text").cast("long").alias("n_chars")), "id")
+    # Both joins below deal the signed texts out by the same keys, so they are signed and moved once.
+    signed = texts.withColumn("marks", spot_signatures(F.col("text")))
+    starts = signed.join(order.withColumnRenamed("id", "i").hint("merge"), F.col("id").eqNullSafe(F.col("i"))).groupBy(F.col("before").alias("owner")).agg(
         F.min(F.struct(F.expr("substring(text, 1, int(before_size div 3))").alias("start"), F.col("marks"))).alias("next"))
-    joined = whole.join(starts, F.col("id") == F.col("owner"), "left")
+    joined = signed.join(starts.hint("merge"), F.col("id").eqNullSafe(F.col("owner")), "left").withColumn(
+        "n_chars", F.length("text").cast("long"))
     third = "int(n_chars div 3)"
     edited = joined.withColumn("edited", F.expr(
         f"concat(substring(text, 1, int(n_chars) - {third}), coalesce(substring(next.start, 1, {third}), ''))"))
