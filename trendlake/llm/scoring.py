@@ -79,7 +79,16 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
         whole = counts.agg(F.sum("n"), F.count("*")).first()
-        top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT).toPandas()
+        # The lowest count that no more than FREQUENT tokens reach, to within a fifth.
+        step = F.floor(F.log("n") * 5).alias("step")
+        least, reached = None, 0
+        for row in counts.groupBy(step).count().orderBy(F.desc("step")).collect():
+            reached += row["count"]
+            if reached > FREQUENT:
+                break
+            least = row["step"]
+        top = counts.where(step >= least) if least is not None else counts.limit(0)
+        top = top.toPandas().sort_values(["n", "token"], ascending=[False, True], ignore_index=True)
         hashes, n = top["token"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
         places = np.full(len(top), RARE, np.int16)
         own = np.flatnonzero(hashes != _END_HASH)[:PLACES - 2]
