@@ -32,8 +32,8 @@ WORDS = 5
 BANDS, ROWS = 20, 6
 #: A link needs 100 * intersection >= LIMIT * union.
 LIMIT = 85
-#: Share of equal minima from which a pair is verified: four standard errors below the limit.
-ESTIMATE = 0.72
+#: Share of equal minima from which a pair is verified: three standard errors below the limit.
+ESTIMATE = 0.75
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,50 +82,68 @@ def _shingle_array(texts: pd.Series) -> pd.Series:
     return pd.Series([shingle_hashes(t).view(np.int64) for t in texts], dtype=object)
 
 
-def _confirmed(pairs: DataFrame, signatures: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) that are similar enough, by minima and then by whole sets."""
-    def of(table: DataFrame, side: str, value: str) -> DataFrame:
-        return table.select(F.col("node").alias(side), F.col(value).alias(f"{value}_{side}"))
+def _likely() -> Column:
+    """Whether sketches ``a`` and ``b`` (n, minima) may belong to similar enough sets: their
+    sizes allow it, and so does the share of equal minima."""
+    def slot(side: str, i: Column) -> Column:
+        return F.substring(F.col(f"{side}.minima"), i * 4 + 1, F.lit(4))
 
-    slots = F.sequence(F.lit(0), F.lit(BANDS * ROWS - 1))
-    equal = F.size(F.filter(slots, lambda i: F.substring(F.col("minima_a"), i * 4 + 1, F.lit(4))
-                            == F.substring(F.col("minima_b"), i * 4 + 1, F.lit(4))))
-    likely = stored(
-        pairs.join(of(signatures, "a", "minima"), "a").join(of(signatures, "b", "minima"), "b")
-        .where(equal >= ESTIMATE * BANDS * ROWS).select("a", "b"), "likely-pairs")
-    needed = stored(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "likely-nodes")
-    sets = stored(texts.join(small_side(needed), "node")
-                  .select("node", _shingle_array("text").alias("set")), "shingle-sets")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    either = F.size("set_a") + F.size("set_b") - shared
-    return likely.join(of(sets, "a", "set"), "a").join(of(sets, "b", "set"), "b").where(
-        100 * shared >= LIMIT * either).select(F.col("a").alias("u"), F.col("b").alias("v"))
+    sizes = 100 * F.least("a.n", "b.n") >= LIMIT * F.greatest("a.n", "b.n")
+    equal = F.size(F.filter(F.sequence(F.lit(0), F.lit(BANDS * ROWS - 1)), lambda i: slot("a", i) == slot("b", i)))
+    return sizes & (equal >= ESTIMATE * BANDS * ROWS)
 
 
-def _star_pairs(buckets: DataFrame) -> DataFrame:
-    """Each member of a bucket with up to four members that its whole bucket agrees on."""
+def _star_pairs(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Likely pairs of a bucket's member with one of up to four members that its whole bucket
+    agrees on."""
     centres = buckets.groupBy("bucket").agg(
         F.min("node").alias("c0"), F.max("node").alias("c1"),
         *[F.min_by("node", F.xxhash64("node", F.lit(k))).alias(f"c{k}") for k in (2, 3)])
-    return (
+    pairs = (
         buckets.join(centres, "bucket")
         .select("node", F.explode(F.array_distinct(F.array("c0", "c1", "c2", "c3"))).alias("centre"))
-        .where("node <> centre").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+        .where("node <> centre").select(F.least("node", "centre").alias("u"), F.greatest("node", "centre").alias("v"))
         .distinct()
     )
+    sketch = F.struct("n", "minima")
+    return (pairs.join(sketches.select(F.col("node").alias("u"), sketch.alias("a")), "u")
+            .join(sketches.select(F.col("node").alias("v"), sketch.alias("b")), "v").where(_likely()).select("u", "v"))
 
 
-def _outsider_pairs(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """For buckets whose members are in several components: each member outside the
-    bucket's largest component with every member of another component."""
+def _outsider_pairs(buckets: DataFrame, roots: DataFrame, sketches: DataFrame) -> DataFrame:
+    """For buckets whose members are in several components: the likely pairs of a member
+    outside the bucket's largest component with any member of another component.
+
+    Pairs are judged inside the join, and a pair that shares several buckets comes from the
+    first of them only, so that no more rows arise than there are likely pairs."""
     placed = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     main = placed.groupBy("bucket", "root").count().groupBy("bucket").agg(
         F.max_by("root", F.struct("count", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
-    mixed = placed.join(main, "bucket")
-    outside = mixed.where("root <> main").select("bucket", F.col("node").alias("o"), F.col("root").alias("o_root"))
+    mixed = stored(placed.join(main.drop("roots"), "bucket").join(sketches, "node"), "mixed-buckets")
+
+    def band(side: str, i: Column) -> Column:
+        return F.substring(F.col(f"{side}.minima"), i * ROWS * 4 + 1, F.lit(ROWS * 4))
+
+    earlier = F.filter(F.sequence(F.lit(0), F.lit(BANDS - 1)),
+                       lambda i: (i < F.col("a.band")) & (band("a", i) == band("b", i)))
+    apart = F.expr("a.bucket = b.bucket and a.root <> b.root and (b.root = b.main or a.node < b.node)")
+    return (
+        mixed.where("root <> main").alias("a").join(mixed.alias("b"), apart & (F.size(earlier) == 0) & _likely())
+        .select(F.least("a.node", "b.node").alias("u"), F.greatest("a.node", "b.node").alias("v"))
+    )
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of the pairs (u, v) whose whole sets are similar enough."""
+    likely = stored(pairs, "likely-pairs")
+    needed = stored(likely.select(F.explode(F.array("u", "v")).alias("node")).distinct(), "likely-nodes")
+    sets = stored(texts.join(small_side(needed), "node")
+                  .select("node", _shingle_array("text").alias("set")), "shingle-sets")
+    shared = F.size(F.array_intersect("a", "b"))
     return (
-        outside.join(mixed, "bucket").where("o_root <> root and (root = main or o < node)")
-        .select(F.least("o", "node").alias("a"), F.greatest("o", "node").alias("b")).distinct()
+        likely.join(sets.select(F.col("node").alias("u"), F.col("set").alias("a")), "u")
+        .join(sets.select(F.col("node").alias("v"), F.col("set").alias("b")), "v")
+        .where(100 * shared >= LIMIT * (F.size("a") + F.size("b") - shared)).select("u", "v")
     )
 
 
@@ -144,15 +162,15 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     members = stored(usable.select("node", "digest").join(classes, "digest").select("node", "first"), "equal-sets")
     signatures = stored(
         signed.join(members.where("node = first").select("node").distinct(), "node", "left_semi")
-        .where("n > 0").select("node", "minima").dropDuplicates(["node", "minima"]), "class-signatures")
+        .where("n > 0").select("node", "n", "minima").dropDuplicates(["node", "minima"]), "class-signatures")
     bands = F.array(*[F.xxhash64(F.lit(b), F.substring("minima", b * ROWS * 4 + 1, ROWS * 4)) for b in range(BANDS)])
-    entries = signatures.select("node", F.explode(bands).alias("bucket"))
+    entries = signatures.select("node", F.posexplode(bands).alias("band", "bucket"))
     shared = entries.groupBy("bucket").count().where("count > 1").select("bucket")
     buckets = stored(entries.join(shared, "bucket"), "buckets")
 
-    links = stored(_confirmed(_star_pairs(buckets), signatures, texts), "links")
+    links = stored(_confirmed(_star_pairs(buckets, signatures), texts), "links")
     roots = connected_components(links)
-    more = _confirmed(_outsider_pairs(buckets, roots), signatures, texts)
+    more = _confirmed(_outsider_pairs(buckets, roots, signatures), texts)
     copies = members.where("node <> first").select(F.col("node").alias("u"), F.col("first").alias("v"))
     # Links found so far are already summed up by the roots.
     known = roots.select(F.col("node").alias("u"), F.col("root").alias("v"))
