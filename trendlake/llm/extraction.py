@@ -113,6 +113,8 @@ def _region(tag: str, attributes: str, around: int) -> int:
 def block_features(blocks: list[Block]) -> np.ndarray:
     """A row per block: region, then words and link density of it, the one before and the
     one after (0 where there is none)."""
+    if not blocks:
+        return np.zeros((0, 7))
     own = np.array([(b.words, b.link_words / b.words) for b in blocks], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
     region = np.array([[b.region] for b in blocks], float).reshape(-1, 1)

@@ -223,7 +223,7 @@ def learn_languages(docs: DataFrame, per_language: int = 400, longest: int = 20_
     counts = {r["lang"]: r["count"] for r in rows.groupBy(F.col(lang).alias("lang")).count().collect()}
     if not counts:
         return LanguageModels()
-    shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, per_language / n)])
+    shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
     draw = F.shiftrightunsigned(F.xxhash64(F.col(doc_id)), 11) * F.lit(2.0 ** -53) / F.element_at(shares, F.col(lang))
     picked = rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw")).where("draw < 1")
     fit: dict[str, list[str]] = {}

@@ -30,14 +30,16 @@ from trendlake.llm.components import connected_components
 
 WORDS = 5
 BANDS, ROWS = 20, 6
+#: Further minima, of which one byte each is kept, that only sharpen the estimate.
+EXTRA = 240
 #: A link needs 100 * intersection >= LIMIT * union.
 LIMIT = 85
 #: Share of equal minima from which a pair is verified: three standard errors below the limit.
-ESTIMATE = 0.75
+ESTIMATE = 0.794
 
 _random = np.random.default_rng(7)
-_FACTORS = _random.integers(1, 2**63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _random.integers(0, 2**63, BANDS * ROWS, np.uint64)
+_FACTORS = _random.integers(1, 2**63, BANDS * ROWS + EXTRA, np.uint64) * np.uint64(2) + np.uint64(1)
+_OFFSETS = _random.integers(0, 2**63, BANDS * ROWS + EXTRA, np.uint64)
 _PLACES = _random.integers(1, 2**63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -54,13 +56,15 @@ def shingle_hashes(text: str | None) -> np.ndarray:
     return np.unique(mixed * _PLACES[0])
 
 
-def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of a set under each of the universal hashes, as 32-bit numbers."""
+def minima(shingles: np.ndarray) -> bytes:
+    """The smallest value of a set under each of the universal hashes: four bytes for each
+    one that bands use, and one byte for each further one."""
     lowest = np.full(len(_FACTORS), 2**32 - 1, np.uint64)
-    for i in range(0, len(shingles), 4096):
-        part = shingles[i:i + 4096, None] * _FACTORS + _OFFSETS
+    for i in range(0, len(shingles), 1024):
+        part = shingles[i:i + 1024, None] * _FACTORS + _OFFSETS
         np.minimum(lowest, part.min(axis=0) >> np.uint64(32), out=lowest)
-    return lowest.astype(np.uint32)
+    banded, extra = np.split(lowest, [BANDS * ROWS])
+    return banded.astype(np.uint32).tobytes() + extra.astype(np.uint8).tobytes()
 
 
 def _signatures(text: Column) -> Column:
@@ -71,7 +75,7 @@ def _signatures(text: Column) -> Column:
             yield pd.DataFrame({
                 "n": [len(s) for s in sets],
                 "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                "minima": [minima(s).tobytes() if len(s) else None for s in sets],
+                "minima": [minima(s) if len(s) else None for s in sets],
             })
 
     return sign(text)
@@ -85,12 +89,16 @@ def _shingle_array(texts: pd.Series) -> pd.Series:
 def _likely() -> Column:
     """Whether sketches ``a`` and ``b`` (n, minima) may belong to similar enough sets: their
     sizes allow it, and so does the share of equal minima."""
-    def slot(side: str, i: Column) -> Column:
-        return F.substring(F.col(f"{side}.minima"), i * 4 + 1, F.lit(4))
+    def equal(first: int, count: int, width: int) -> Column:
+        def slot(side: str, i: Column) -> Column:
+            return F.substring(F.col(f"{side}.minima"), i * width + first, F.lit(width))
+        return F.size(F.filter(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: slot("a", i) == slot("b", i)))
 
+    banded = BANDS * ROWS
     sizes = 100 * F.least("a.n", "b.n") >= LIMIT * F.greatest("a.n", "b.n")
-    equal = F.size(F.filter(F.sequence(F.lit(0), F.lit(BANDS * ROWS - 1)), lambda i: slot("a", i) == slot("b", i)))
-    return sizes & (equal >= ESTIMATE * BANDS * ROWS)
+    # A pair that is far off by its banded minima isn't compared further.
+    return sizes & (equal(1, banded, 4) >= 0.72 * banded) & (
+        equal(1, banded, 4) + equal(1 + 4 * banded, EXTRA, 1) >= ESTIMATE * (banded + EXTRA))
 
 
 def _star_pairs(buckets: DataFrame, sketches: DataFrame) -> DataFrame:
