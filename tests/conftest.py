@@ -1,19 +1,13 @@
-"""Shared fixtures: one local Spark session, the test table folders, and a comparer
-of Spark results with cross-check SQL run by DuckDB over the same Parquet tables."""
+"""Shared fixtures: one local Spark session and the test table folders."""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-SOURCE_TABLES = ("trending_rows", "landing_files", "category_docs")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -52,42 +46,3 @@ def sf01_dir(test_data_root) -> str:
 def odd_dir(test_data_root) -> str:
     """Small tables with nulls, repeated rows and repeated keys."""
     return os.path.join(test_data_root, "odd")
-
-
-def duck_rows(data_dir: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 9 - int(math.floor(math.log10(abs(v)))) if v else 9)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
-
-
-def assert_same_rows(spark_df, data_dir: str, sql: str, ordered: bool = False) -> int:
-    """Spark result and SQL result hold the same rows (as multisets unless ordered)."""
-    got = [tuple(_norm(x) for x in r) for r in spark_df.collect()]
-    want = [tuple(_norm(x) for x in r) for r in duck_rows(data_dir, sql)]
-    if not ordered:
-        got.sort(key=_key)
-        want.sort(key=_key)
-    assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
-    for g, w in zip(got, want):
-        assert g == w, f"\n got  {g}\n want {w}"
-    return len(got)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from trendlake.plans import analytics as P
 from trendlake.plans import analytics_sql as S
 from trendlake.plans.common import clean_rows

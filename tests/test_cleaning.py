@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from trendlake.functions.dates import parse_publish_time, parse_trending_date
 from trendlake.functions.numbers import parse_integer
 from trendlake.functions.text import null_if_token, strip_ws

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import _norm
+from table_checks import _norm
 from trendlake.operators.analytics import ANALYTICS_TABLES, channel_statistics
 from trendlake.plans import jobs
 from trendlake.plans import landing as P
@@ -132,7 +132,7 @@ LANDING_SQL_CASES = [
 
 @pytest.mark.parametrize("job,sql", LANDING_SQL_CASES, ids=[c[0] for c in LANDING_SQL_CASES])
 def test_jobs_match_check_sql(spark, test_data_root, job, sql):
-    from conftest import assert_same_rows
+    from table_checks import assert_same_rows
     from trendlake.plans import landing_sql
     d = os.path.join(test_data_root, "sf0.01")
     assert assert_same_rows(getattr(P, job)(spark, d), d, getattr(landing_sql, sql)) > 0

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows
+from table_checks import assert_same_rows
 from trendlake.plans import reports as R
 from trendlake.plans import reports_sql as S
 

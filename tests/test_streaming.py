@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import _norm
+from table_checks import _norm
 from trendlake.operators.analytics import channel_statistics, top_videos_by_views
 from trendlake.operators.quality import late_rows_report
 from trendlake.operators.videos import latest_video_snapshot

@@ -11,12 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yy.dd.mm: two-digit year, then day, then month, each of one or two digits.
-TRENDING_DATE_PATTERN = r"^(\d{2})\.(\d{1,2})\.(\d{1,2})$"
+TRENDING_DATE_PATTERN = r"^(\d{2})\.(\d{1,2})\.(\d{1,2})\z"
 
 # ISO-8601 upload time: a date, an optional time with up to six fraction digits
 # after 'T' or one space, and an optional 'Z' or +hh:mm / -hh:mm offset.
 PUBLISH_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}:\d{2})(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 _MICROS_PER_DAY = 86_400_000_000

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Optional surrounding spaces, an optional sign, digits, and optionally '.'
 # followed only by zeros, as a spreadsheet writes a whole number.
-INTEGER_TEXT_PATTERN = r"^ *([+-]?[0-9]+)(?:\.0*)? *$"
+INTEGER_TEXT_PATTERN = r"^ *([+-]?[0-9]+)(?:\.0*)? *\z"
 
 
 def parse_integer(col: Column, type_name: str = "bigint") -> Column:

@@ -58,7 +58,8 @@ def flag_set(col: Column) -> Column:
 def case_fold(col: Column) -> Column:
     """Approximate full Unicode case folding: upper-casing first expands forms such
     as 'ß' to 'SS' and merges final sigma, lower-casing then gives the folded form."""
-    return F.lower(F.upper(col))
+    # The empty text keeps the optimizer from reducing lower(upper(x)) to lower(x).
+    return F.lower(F.concat(F.upper(col), F.lit("")))
 
 
 def words(col: Column) -> Column:

@@ -52,12 +52,14 @@ def drop_missing_required(df: DataFrame, columns: tuple[str, ...] = ("video_id",
     return df.dropna(subset=list(columns))
 
 
-def with_parsed_dates(df: DataFrame) -> DataFrame:
-    """Replace trending_date and publish_time text with a date and a timestamp."""
+def with_parsed_dates(df: DataFrame, extra_formats: tuple[str, ...] = ()) -> DataFrame:
+    """Replace trending_date and publish_time text with a date and a timestamp.
+
+    ``extra_formats`` are further upload-time formats, tried after ISO-8601."""
     return df.withColumns(
         {
             "trending_date": parse_trending_date(F.col("trending_date")),
-            "publish_time": parse_publish_time(F.col("publish_time")),
+            "publish_time": parse_publish_time(F.col("publish_time"), extra_formats),
         }
     )
 
@@ -81,12 +83,13 @@ def strip_text(df: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame, row_key: str | None = None) -> DataFrame:
+def clean(raw: DataFrame, row_key: str | None = None, extra_formats: tuple[str, ...] = ()) -> DataFrame:
     """Raw trending rows to clean rows, with the columns of ``CLEAN_SCHEMA``.
 
     With ``row_key``, a column of that name is added holding a 64-bit hash of the
     row's raw values after deduplication: a stable identity for each clean row,
-    since no two rows of one file share all raw values.
+    since no two rows of one file share all raw values. ``extra_formats`` are further
+    upload-time formats, tried after ISO-8601.
     """
     deduped = raw.transform(normalize_null_tokens).transform(dedupe_within_file)
     extra = []
@@ -98,7 +101,7 @@ def clean(raw: DataFrame, row_key: str | None = None) -> DataFrame:
     return (
         deduped
         .transform(drop_missing_required)
-        .transform(with_parsed_dates)
+        .transform(with_parsed_dates, extra_formats)
         .transform(drop_invalid_dates)
         .transform(strip_text)
         .transform(type_counters)

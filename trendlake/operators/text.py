@@ -81,7 +81,7 @@ def title_keyword_search(clean: DataFrame, word: str = "live") -> DataFrame:
     Both sides are case-folded, and only whole words match: 'lively' is not 'live'."""
     target = case_fold(F.lit(word))
     return (
-        clean.where(F.array_contains(words(case_fold(F.col("title"))), target))
+        clean.where(F.array_contains(F.transform(words(F.col("title")), case_fold), target))
         .select("video_id", "title")
         .distinct()
     )

@@ -37,6 +37,9 @@ from trendlake.sources.landing import validate_raw_files
 from trendlake.sources.tables import read_staging, write_staging
 from trendlake.streaming.state import VersionedTable
 
+# Files count as new however old they are; Spark would skip those a week older than the newest.
+MAX_FILE_AGE = "36500d"
+
 LANDING_SCHEMA = "path string, modified timestamp, length long, content binary"
 
 
@@ -47,6 +50,7 @@ def raw_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int = 1
         spark.readStream.schema(RAW_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
         .select(*RAW_SCHEMA.fieldNames())
     )
@@ -59,6 +63,7 @@ def delivery_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: in
         spark.readStream.schema(LANDING_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
         .select("path", "modified", "length", "content")
     )
@@ -230,7 +235,9 @@ def stream_latest_snapshot_upsert(raw: DataFrame, table_dir: str, checkpoint: st
         part = bucket_of(_snapshot_partials(batch))
         try:
             current = spark.read.parquet(table_dir)
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             current = None
         if current is not None:
             touched = part.select("bucket").distinct()
