@@ -289,7 +289,7 @@ GROUP BY 1, 2 HAVING count(*) >= 5
 
 TITLE_KEYWORD_SEARCH_SQL = f"""{_CLEAN}
 SELECT DISTINCT video_id, title FROM clean
-WHERE list_contains(regexp_extract_all(lower(upper(title)), '[\\p{{L}}\\p{{Nd}}]+'), 'live')
+WHERE list_contains(list_transform(regexp_extract_all(title, '[\\p{{L}}\\p{{Nd}}]+'), w -> lower(upper(w))), 'live')
 """
 
 DESCRIPTION_LINK_HOSTS_SQL = f"""{_CLEAN},
