@@ -60,8 +60,8 @@ def minima(shingles: np.ndarray) -> bytes:
     """The smallest value of a set under each of the universal hashes: four bytes for each
     one that bands use, and one byte for each further one."""
     lowest = np.full(len(_FACTORS), 2**32 - 1, np.uint64)
-    for i in range(0, len(shingles), 1024):
-        part = shingles[i:i + 1024, None] * _FACTORS + _OFFSETS
+    for i in range(0, len(shingles), 128):
+        part = shingles[i:i + 128, None] * _FACTORS + _OFFSETS
         np.minimum(lowest, part.min(axis=0) >> np.uint64(32), out=lowest)
     banded, extra = np.split(lowest, [BANDS * ROWS])
     return banded.astype(np.uint32).tobytes() + extra.astype(np.uint8).tobytes()
