@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -67,17 +68,47 @@ def test_one_failing_table_does_not_stop_the_others(spark, sf_dir, tmp_path):
         jobs.publish_analytics(clean_rows(spark, sf_dir), str(tmp_path), None, tables=tables)
     status = {name: s for name, _, s in err.value.report}
     assert status.pop("broken") == "failed"
+    assert "no_such_column" in str(err.value)
     assert set(status.values()) == {"ok"}
 
 
-def test_restart_writes_only_missing_tables(spark, sf_dir, tmp_path):
+def _parts(folder):
+    return {n: sorted(os.listdir(folder / n)) for n in ANALYTICS_TABLES if (folder / n).exists()}
+
+
+def test_restart_keeps_only_what_the_same_run_wrote(spark, sf_dir, tmp_path):
     clean = clean_rows(spark, sf_dir)
+    # An older run over fewer rows finished; today's stopped after one table.
+    jobs.publish_analytics(clean.limit(10), str(tmp_path), None, run="yesterday")
     done = {"channel_statistics": ANALYTICS_TABLES["channel_statistics"]}
-    jobs.publish_analytics(clean, str(tmp_path), None, tables=done)
-    before = os.listdir(tmp_path / "channel_statistics")
-    report = jobs.publish_analytics(clean, str(tmp_path), None, only_missing=True)
-    assert {r.status for r in report.collect()} == {"ok"}
-    assert os.listdir(tmp_path / "channel_statistics") == before
+    jobs.publish_analytics(clean, str(tmp_path), None, tables=done, run="today")
+    before = _parts(tmp_path)
+    db = jobs.embedded_database()
+    resumed = jobs.publish_analytics(clean, str(tmp_path), db, run="today")
+    after = _parts(tmp_path)
+    assert [n for n in ANALYTICS_TABLES if after[n] == before[n]] == ["channel_statistics"]
+    for name, build in ANALYTICS_TABLES.items():
+        assert {r.table_name: r.row_count for r in resumed.collect()}[name] == build(clean).count()
+        assert jobs.read_published(spark, db, name).count() == build(clean).count()
+    jobs.publish_analytics(clean, str(tmp_path), db, run="today")
+    assert _parts(tmp_path) == after
+
+
+@pytest.mark.parametrize("first", ["a", "b"])
+def test_deliveries_with_equal_times_settle_by_path(spark, tmp_path, first):
+    # Two made-up deliveries of one file with the same time, arriving in either order.
+    head = "video_id,trending_date,title,publish_time\n"
+    day = dt.datetime(2020, 1, 1)
+    files = spark.createDataFrame(
+        [(f"{d}/US.csv", day, 1, f"{head}{d},20.01.02,T,2020-02-01T00:00:00Z\n".encode()) for d in "ab"],
+        "path string, modified timestamp, length long, content binary")
+    staging = str(tmp_path / "staging")
+    arrived = F.col("path").startswith(first)
+    for batch in (files.where(arrived), files.where(~arrived)):
+        jobs.reload_deliveries(batch, staging, load_new=True)
+    whole = jobs.clean_landed_files(files, str(tmp_path / "whole"), str(tmp_path / "report"))
+    assert rows(read_staging(spark, staging, CLEAN_SCHEMA)) == rows(whole)
+    assert [r.video_id for r in whole.collect()] == ["b"]
 
 
 def test_full_refresh_is_repeatable(spark, sf_dir, tmp_path):

@@ -83,21 +83,23 @@ def strip_text(df: DataFrame) -> DataFrame:
     )
 
 
-def clean(raw: DataFrame, row_key: str | None = None, extra_formats: tuple[str, ...] = ()) -> DataFrame:
+def clean(raw: DataFrame, row_key: str | None = None, extra_formats: tuple[str, ...] = (),
+          keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw trending rows to clean rows, with the columns of ``CLEAN_SCHEMA``.
 
     With ``row_key``, a column of that name is added holding a 64-bit hash of the
     row's raw values after deduplication: a stable identity for each clean row,
     since no two rows of one file share all raw values. ``extra_formats`` are further
-    upload-time formats, tried after ISO-8601.
+    upload-time formats, tried after ISO-8601. Columns named in ``keep``, which must be the
+    same in all rows of a file, are passed on.
     """
     deduped = raw.transform(normalize_null_tokens).transform(dedupe_within_file)
-    extra = []
+    extra = list(keep)
     if row_key:
         # The null mask keeps rows that differ only in which field is null apart.
         mask = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in raw.columns])
         deduped = deduped.withColumn(row_key, F.xxhash64(mask, *[F.col(c) for c in raw.columns]))
-        extra = [row_key]
+        extra.append(row_key)
     return (
         deduped
         .transform(drop_missing_required)

@@ -55,15 +55,15 @@ def write_staging(df: DataFrame, path: str, fmt: str = "parquet", only_files: bo
     or rejected since the last run leave no rows behind. With ``only_files`` the
     write replaces only the partitions of the source files present in ``df`` and
     leaves every other file's partition untouched (a re-delivery). The files
-    named in ``emptied`` (a ``source_file`` column and optionally the delivery's
-    ``loaded_at``) get a partition holding a single marker row with a null
+    named in ``emptied`` (a ``source_file`` column and optionally others that describe
+    the delivery) get a partition holding a single marker row with a null
     ``video_id``, which staging readers skip: a re-delivered file that yields no
     rows then leaves no stale rows behind, and the marker still records which
     delivery was staged last.
     """
     if emptied is not None:
-        keep = [c for c in ("source_file", "loaded_at") if c in emptied.columns]
-        markers = emptied.select(*keep).dropDuplicates(["source_file"])
+        keep = emptied.columns
+        markers = emptied.dropDuplicates(["source_file"])
         for f in df.schema.fields:
             if f.name not in keep:
                 markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
