@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from trendlake.functions.numbers import parse_integer
 from trendlake.functions.text import null_if_token, strip_ws
 from trendlake.plans import cleaning as P
 from trendlake.plans import cleaning_sql as S
+from trendlake.plans.common import clean_rows
 
 CASES = [
     (P.normalize_null_tokens, S.NORMALIZE_NULL_TOKENS_SQL),
@@ -199,3 +201,13 @@ def test_strip_and_tags_against_plain_python_on_random_text(spark):
             if tag and tag != "[none]" and tag not in want:
                 want.append(tag)
         assert r.tags == want, repr(r.s)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "sf0.01", "odd"])
+def test_some_columns_equal_those_of_whole_clean_rows(spark, test_data_root, which):
+    d = os.path.join(test_data_root, which)
+    columns = ("source_file", "title", "publish_time", "views")
+    some, whole = clean_rows(spark, d, *columns), clean_rows(spark, d).select(*columns)
+    assert some.exceptAll(whole).count() == 0 and whole.exceptAll(some).count() == 0
+    plan = clean_rows(spark, d, "channel_title", "views")._jdf.queryExecution().executedPlan().toString()
+    assert all("description" not in line for line in plan.splitlines() if "hashpartitioning" in line)

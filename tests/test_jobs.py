@@ -186,3 +186,72 @@ def test_folder_jobs(spark, tmp_path):
     assert [r.video_id for r in staged.collect()] == ["v1"]
     report = jobs.run_analytics(spark, str(tmp_path / "staging"), str(tmp_path / "processed"))
     assert {r.table_name: r.row_count for r in report.collect()}["channel_statistics"] == 1
+
+
+VALUES = [c for c in CLEAN_COLUMNS if c != "loaded_at"]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_changes_of_all_deliveries_add_up_to_staging(spark, test_data_root, tmp_path, which):
+    d = os.path.join(test_data_root, which)
+    feed = P.staging_change_feed(spark, d)
+    signed = feed.groupBy(*VALUES).agg(F.sum(F.expr("if(change = 'insert', 1L, -1L)")).alias("n"))
+    staged = P.clean_landed_files(spark, d, str(tmp_path)).groupBy(*VALUES).agg(F.count("*").alias("n"))
+    assert rows(signed.where("n <> 0")) == rows(staged)
+
+
+def test_change_feed_between_deliveries(spark):
+    # Made-up deliveries: the second changes one row, the third is rejected.
+    head = "video_id,trending_date,title,publish_time\n"
+    tail = ",20.01.02,T,2020-02-01T00:00:00Z\n"
+    texts = [head + "a" + tail + "b" + tail, head + "a" + tail + "c" + tail, "video_id\nd\n"]
+    files = spark.createDataFrame(
+        [(f"{i}/US.csv", dt.datetime(2020, 1, i + 1), 1, t.encode()) for i, t in enumerate(texts)],
+        "path string, modified timestamp, length long, content binary")
+    got = sorted((r.path[0], r.change, r.video_id) for r in jobs.staging_change_feed(files).collect())
+    assert got == [("0", "insert", "a"), ("0", "insert", "b"), ("1", "delete", "b"), ("1", "insert", "c"),
+                   ("2", "delete", "a"), ("2", "delete", "c")]
+
+
+def test_salvage_rejected_files(spark, sf_dir, tmp_path):
+    head = "video_id,trending_date,title,publish_time\n"
+    tail = ",2020-02-01T00:00:00Z"
+    # Made-up faulty files, and one good one.
+    texts = {
+        "bytes": head.encode() + b"a,20.01.02,x\xffy" + tail.encode(),
+        "wide": f"{head}b,20.01.02,T{tail},more\n".encode(),
+        "lacks": b"video_id,title\nc,T\n", "good": f"{head}d,20.01.02,T{tail}\n".encode(), "none": b"",
+    }
+    files = spark.createDataFrame(
+        [(f"x/{n}.csv", dt.datetime(2020, 1, 1), len(t), t) for n, t in texts.items()],
+        "path string, modified timestamp, length long, content binary")
+    found = jobs.salvage_rejected_files(files, str(tmp_path / "staging"), str(tmp_path / "report"))
+    assert sorted((r.source_file, r.reason, r.video_id, r.title) for r in found.collect()) == [
+        ("bytes.csv", "invalid_utf8", "a", "x\ufffdy"), ("wide.csv", "too_many_fields", "b", "T")]
+    staged = read_staging(spark, str(tmp_path / "staging"), CLEAN_SCHEMA)
+    assert sorted(r.video_id for r in staged.collect()) == ["a", "b", "d"]
+
+
+def test_purge_removed_videos(spark, odd_dir, tmp_path):
+    from trendlake.sources.tables import write_staging
+    staging, purged = str(tmp_path / "staging"), str(tmp_path / "purged")
+    clean = clean_rows(spark, odd_dir)
+    gone = clean.groupBy("video_id").count().orderBy(F.desc("count"), "video_id").first().video_id
+    # One made-up flag, in the first file that holds the video; its other rows have none.
+    file = clean.where(F.col("video_id") == gone).agg(F.min("source_file")).first()[0]
+    flagged = (F.col("video_id") == gone) & (F.col("source_file") == file)
+    write_staging(clean.withColumn("video_error_or_removed", F.when(flagged, "True").otherwise("False")), staging)
+    before = rows(read_staging(spark, staging, CLEAN_SCHEMA).where(F.col("video_id") != gone))
+    report = jobs.purge_removed_videos(spark, staging, purged).collect()
+    assert rows(read_staging(spark, staging, CLEAN_SCHEMA)) == before
+    assert {r.source_file: (r.rows_purged, r.rows_left) for r in report} == {
+        r.source_file: (r.gone, r.left) for r in clean.groupBy("source_file").agg(
+            F.count_if(F.col("video_id") == gone).alias("gone"),
+            F.count_if(F.col("video_id") != gone).alias("left")).collect()}
+    assert sum(r.rows_purged for r in jobs.purge_removed_videos(spark, staging, purged).collect()) == 0
+
+
+def test_compact_staging(spark, odd_dir, tmp_path):
+    table = P.compact_staging(spark, odd_dir, str(tmp_path))
+    assert rows(table.select(*CLEAN_COLUMNS)) == rows(clean_rows(spark, odd_dir), list(CLEAN_COLUMNS))
+    assert table.where("region <> substring(source_file, 1, 2) or month <> month(trending_date)").count() == 0

@@ -51,6 +51,8 @@ CASES = [
     (R.category_title_conflicts, S.CATEGORY_TITLE_CONFLICTS_SQL),
     (R.video_region_first_seen, S.VIDEO_REGION_FIRST_SEEN_SQL),
     (R.channel_focus_shifts, S.CHANNEL_FOCUS_SHIFTS_SQL),
+    (R.channel_daily_reach, S.CHANNEL_DAILY_REACH_SQL),
+    (R.trending_coverage_gaps, S.TRENDING_COVERAGE_GAPS_SQL),
 ]
 
 # Reports whose qualifying rows are rare enough that only the larger tables hold any.

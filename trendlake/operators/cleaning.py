@@ -109,3 +109,29 @@ def clean(raw: DataFrame, row_key: str | None = None, extra_formats: tuple[str,
         .transform(type_counters)
         .select(*CLEAN_COLUMNS, *extra)
     )
+
+
+def clean_columns(raw: DataFrame, columns: tuple[str, ...],
+                  extra_formats: tuple[str, ...] = ()) -> DataFrame:
+    """Some columns of the clean rows, one row for each row of ``clean``.
+
+    Copies within a file are recognised by a 128-bit hash of the whole raw row, so the
+    shuffle that removes them carries the hash and the named columns only. Rows are dropped
+    ahead of it, which changes nothing: equal rows all stay or all go."""
+    rows = normalize_null_tokens(raw)
+    # Hashes skip nulls, so the nulls' places are hashed too.
+    nulls = [F.isnull(c) for c in raw.columns]
+    marked = rows.withColumns({
+        f"_hash{seed}": F.xxhash64(F.lit(seed), *nulls, *[F.col(c) for c in raw.columns]) for seed in (1, 2)
+    })
+    return (
+        marked
+        .transform(drop_missing_required)
+        .transform(with_parsed_dates, extra_formats)
+        .transform(drop_invalid_dates)
+        .transform(strip_text)
+        .transform(type_counters)
+        .select(F.col("source_file").alias("_file"), "_hash1", "_hash2", *columns)
+        .distinct()
+        .select(*columns)
+    )

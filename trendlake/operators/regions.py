@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.dates import month_start
-from trendlake.functions.text import REGIONS
+from trendlake.functions.text import REGIONS, region_of
 from trendlake.operators.analytics import engagement_rate
 from trendlake.operators.videos import with_region
 
@@ -173,3 +173,35 @@ def video_region_first_seen(clean: DataFrame) -> DataFrame:
         origin["region"].alias("first_region"),
         F.datediff("first_day", origin["first_day"]).alias("lag_days"),
     )
+
+
+def channel_daily_reach(clean: DataFrame) -> DataFrame:
+    """Per channel title and trending day: the distinct videos on any region's list, and
+    the regions whose lists they were on. Rows without a channel title are left out."""
+    reach = clean.where(F.col("channel_title").isNotNull()).groupBy("channel_title", "trending_date").agg(
+        F.countDistinct("video_id").alias("videos"),
+        F.array_sort(F.collect_set(region_of(F.col("source_file")))).alias("regions"),
+    )
+    return reach.select(
+        "channel_title", "trending_date", "videos", F.size("regions").alias("region_count"), "regions")
+
+
+def trending_coverage_gaps(clean: DataFrame) -> DataFrame:
+    """Per region, each longest run of days without rows between the first and the last
+    trending day of all regions, to know which lists to request again."""
+    days = clean.groupBy(region_of(F.col("source_file")).alias("region")).agg(
+        F.array_sort(F.collect_set("trending_date")).alias("days"))
+    # One row per region from here on, each with at most one entry per calendar day.
+    everywhere = Window.partitionBy(F.lit(0))
+    bounded = days.select("region", F.concat(
+        F.array(F.date_sub(F.min(F.array_min("days")).over(everywhere), 1)),
+        "days",
+        F.array(F.date_add(F.max(F.array_max("days")).over(everywhere), 1)),
+    ).alias("days"))
+    runs = F.zip_with(
+        F.slice("days", 1, F.size("days") - 1), F.slice("days", 2, F.size("days") - 1),
+        lambda before, after: F.struct(
+            F.date_add(before, 1).alias("gap_start"), F.date_sub(after, 1).alias("gap_end")),
+    )
+    return bounded.select("region", F.inline(runs)).where("gap_start <= gap_end").withColumn(
+        "missing_days", F.datediff("gap_end", "gap_start") + 1)

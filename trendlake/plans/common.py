@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trendlake.operators.cleaning import clean
+from trendlake.operators.cleaning import clean, clean_columns
 from trendlake.schema import RAW_SCHEMA
 from trendlake.session import read_source
 
@@ -14,6 +14,8 @@ def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "trending_rows").select(*RAW_SCHEMA.fieldNames())
 
 
-def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows of the ``trending_rows`` table, as every analytics table reads them."""
-    return clean(raw_rows(spark, data_dir))
+def clean_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean rows of the ``trending_rows`` table, as every analytics table reads them; only
+    the named columns if any are given, which keeps the others out of the shuffle."""
+    raw = raw_rows(spark, data_dir)
+    return clean_columns(raw, columns) if columns else clean(raw)

@@ -15,7 +15,7 @@ from trendlake.plans import jobs
 from trendlake.plans.common import clean_rows, raw_rows
 from trendlake.schema import CLEAN_SCHEMA, RAW_SCHEMA
 from trendlake.session import new_run_dir, read_source
-from trendlake.sources import landing
+from trendlake.sources import landing, tables
 from trendlake.sources.tables import read_jdbc, read_staging, read_table, write_jdbc, write_staging, \
     write_table
 
@@ -112,3 +112,31 @@ def publish_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     write_jdbc(stats, database.url, "channel_statistics", database.properties)
     write_jdbc(stats, database.url, "channel_statistics", database.properties)
     return read_jdbc(spark, database.url, "channel_statistics", database.properties)
+
+
+def salvage_rejected_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Usable rows of landed files that validation rejects."""
+    root = root or new_run_dir(spark, "salvage")
+    return jobs.salvage_rejected_files(
+        landing_files(spark, data_dir), f"{root}/staging", f"{root}/file_report")
+
+
+def staging_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that each file delivery adds to or withdraws from staging."""
+    return jobs.staging_change_feed(landing_files(spark, data_dir))
+
+
+def purge_removed_videos(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stage the clean rows, purge the removed videos and publish the analytics again."""
+    root = root or new_run_dir(spark, "takedown")
+    write_staging(clean_rows(spark, data_dir), f"{root}/staging")
+    report = jobs.purge_removed_videos(spark, f"{root}/staging", f"{root}/purged")
+    jobs.run_analytics(spark, f"{root}/staging", f"{root}/processed", jobs.embedded_database())
+    return report
+
+
+def compact_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stage the clean rows by file, then rewrite them by region and trending month."""
+    root = root or new_run_dir(spark, "compaction")
+    write_staging(clean_rows(spark, data_dir), f"{root}/staging")
+    return tables.compact_staging(spark, f"{root}/staging", f"{root}/by_month", CLEAN_SCHEMA)

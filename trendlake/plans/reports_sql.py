@@ -289,7 +289,7 @@ GROUP BY 1, 2 HAVING count(*) >= 5
 
 TITLE_KEYWORD_SEARCH_SQL = f"""{_CLEAN}
 SELECT DISTINCT video_id, title FROM clean
-WHERE list_contains(list_transform(regexp_extract_all(title, '[\\p{{L}}\\p{{Nd}}]+'), w -> lower(upper(w))), 'live')
+WHERE list_contains(list_transform(regexp_extract_all(title, '[\\p{{L}}\\p{{Nd}}]+'), lambda w: lower(upper(w))), 'live')
 """
 
 DESCRIPTION_LINK_HOSTS_SQL = f"""{_CLEAN},
@@ -397,3 +397,21 @@ l AS (SELECT *, lag(main_category) OVER (PARTITION BY channel_title ORDER BY yea
 SELECT channel_title, year, month, prev AS from_category, main_category AS to_category
 FROM l WHERE prev <> main_category
 """
+
+CHANNEL_DAILY_REACH_SQL = f"""{_CLEAN}
+SELECT channel_title, trending_date, count(DISTINCT video_id) AS videos,
+       CAST(count(DISTINCT region) AS INTEGER) AS region_count,
+       list_sort(list(DISTINCT region)) AS regions
+FROM r WHERE channel_title IS NOT NULL GROUP BY 1, 2
+"""
+
+TRENDING_COVERAGE_GAPS_SQL = f"""{_CLEAN},
+calendar AS (SELECT CAST(unnest(generate_series(min(trending_date), max(trending_date), INTERVAL 1 DAY)) AS DATE) AS day
+             FROM clean),
+missing AS (SELECT region, day FROM (SELECT DISTINCT region FROM r), calendar
+            EXCEPT SELECT region, trending_date FROM r),
+runs AS (SELECT region, day, day - CAST(row_number() OVER (PARTITION BY region ORDER BY day) AS INTEGER) AS run
+         FROM missing)
+SELECT region, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS INTEGER) AS missing_days
+FROM runs GROUP BY region, run
+"""

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from trendlake.functions.text import region_of
+
 # Options that make a CSV file round-trip every value: doubled-quote escapes,
 # no trimming of leading or trailing padding, newlines inside quoted fields,
 # and microsecond timestamps with their offset.
@@ -98,6 +100,19 @@ def read_staging(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return rows if with_markers else rows.where(F.col("video_id").isNotNull())
 
 
+def compact_staging(spark: SparkSession, staging_dir: str, path: str, schema: T.StructType) -> DataFrame:
+    """Rewrite staging, one folder per source file, as a table with one folder per region
+    and trending month, each holding few files, and read it back. Staging stays as it is."""
+    month = {
+        "region": region_of(F.col("source_file")), "year": F.year("trending_date"),
+        "month": F.month("trending_date"),
+    }
+    rows = read_staging(spark, staging_dir, schema).withColumns(month)
+    (rows.hint("rebalance", *month).write.mode("overwrite").partitionBy(*month).parquet(path))
+    table = spark.read.schema(rows.schema).parquet(path)
+    return table.select(*month, *schema.fieldNames())
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Replace a database table with the rows of ``df``.
 
