@@ -3,6 +3,7 @@ counts and ranks, pairwise similarity over all pairs, and held-out accuracy."""
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 import os
@@ -72,7 +73,7 @@ def test_heavy_channels_with_a_hot_key(spark):
     # Made-up channel names: one holds a third of the rows, the rest a long tail.
     names = ["hot"] * 3000 + [f"c{i % 700}" for i in range(6000)] + [None] * 100
     df = spark.createDataFrame([(n,) for n in names], "channel_title string").repartition(7)
-    rows = sketches.approx_heavy_channels(df, k=400).collect()
+    rows = sketches.approx_heavy_channels(df).collect()
     _heavy_check([(r[0], r[1]) for r in rows], Counter(n for n in names if n), len(names))
     assert dict((r[0], r[1]) for r in rows)["hot"] >= 3000 - 0.005 * len(names)
 
@@ -116,6 +117,34 @@ def test_near_duplicates_against_all_pairs(clean01):
     assert sum(p in got for p in strong) >= 0.9 * len(strong)
 
 
+def test_pairs_of_large_groups_come_once(spark):
+    members = spark.createDataFrame(
+        [("big", i) for i in range(60)] + [("small", 1), ("small", 99), ("alone", 5)], "g string, i int")
+    got = [tuple(r) for r in similarity.pairs_within(members, "g", "i", block=7).collect()]
+    assert sorted(got) == sorted([*itertools.combinations(range(60), 2), (1, 99)])
+
+
+def test_reupload_families(spark):
+    # Made-up titles: v1 to v3 form a chain, v4 and v5 share one word set, v6 stands alone.
+    words = "one two three four five six seven eight nine ten".split()
+    day = dt.datetime(2020, 1, 1)
+    rows = [
+        ("v1", " ".join(words), day + dt.timedelta(days=2)),
+        ("v2", " ".join(words[1:]), day),
+        ("v3", " ".join(words[2:]), day),
+        ("v4", "cats and dogs at play", day),
+        ("v5", "AT PLAY: dogs and cats!", day - dt.timedelta(days=1)),
+        ("v5", "at play, dogs and cats", day + dt.timedelta(days=9)),
+        ("v6", "nothing like the other titles", day),
+        ("v7", "too short", day), ("v8", "too short", day),
+    ]
+    df = spark.createDataFrame(rows, "video_id string, title string, publish_time timestamp")
+    got = {tuple(r) for r in similarity.reupload_families(df).collect()}
+    assert got == {("v1", "v1", 3, "v2"), ("v2", "v1", 3, "v2"), ("v3", "v1", 3, "v2"),
+                   ("v4", "v4", 2, "v5"), ("v5", "v4", 2, "v5")}
+    assert similarity.reupload_families(df.where("false")).count() == 0
+
+
 def test_category_classifier_accuracy(clean_large):
     pred = learning.category_classifier(clean_large)
     labels = learning.video_category_examples(clean_large).select("video_id", "label")

@@ -13,9 +13,9 @@ from trendlake.operators.analytics import ANALYTICS_TABLES, channel_statistics
 from trendlake.plans import jobs
 from trendlake.plans import landing as P
 from trendlake.plans.common import clean_rows, raw_rows
-from trendlake.schema import CLEAN_COLUMNS
+from trendlake.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, CSV_COLUMNS
+from trendlake.sources import tables
 from trendlake.sources.tables import read_staging, read_table
-from trendlake.schema import CLEAN_SCHEMA
 
 
 def rows(df, cols=None):
@@ -255,3 +255,30 @@ def test_compact_staging(spark, odd_dir, tmp_path):
     table = P.compact_staging(spark, odd_dir, str(tmp_path))
     assert rows(table.select(*CLEAN_COLUMNS)) == rows(clean_rows(spark, odd_dir), list(CLEAN_COLUMNS))
     assert table.where("region <> substring(source_file, 1, 2) or month <> month(trending_date)").count() == 0
+
+
+def test_types_inferred_from_staging(spark, tmp_path):
+    # Made-up rows: one odd value widens a whole column.
+    staged = spark.createDataFrame(
+        [("a.csv", "1", "2020-01-01", "3000000000", "True", None), ("b.csv", "x", "2020-02-01", "4", "false", None),
+         ("b.csv", "3", None, "99999999999999999999", "", None)],
+        "source_file string, mixed string, day string, big string, flag string, nothing string")
+    tables.write_staging(staged, str(tmp_path), fmt="csv")
+    names = ("mixed", "day", "big", "flag", "nothing")
+    got = tables.column_types(tables.read_inferred_staging(spark, str(tmp_path), names))
+    assert {tuple(r) for r in got.collect()} == {
+        ("mixed", "string", 3), ("day", "date", 2), ("big", "double", 3), ("flag", "boolean", 2),
+        ("nothing", "string", 0)}
+
+
+def test_types_of_clean_rows(spark, sf_dir, tmp_path):
+    got = {r.column_name: r.data_type for r in P.staging_inferred_types(spark, sf_dir, str(tmp_path)).collect()}
+    assert set(got) == set(CSV_COLUMNS)
+    assert got["trending_date"] == "date" and got["publish_time"] == "timestamp"
+    assert got["title"] == "string" and got["views"] in ("int", "bigint")
+
+
+def test_types_of_empty_staging(spark, tmp_path):
+    tables.write_staging(spark.createDataFrame([], CLEAN_SCHEMA), str(tmp_path / "none"), fmt="csv")
+    got = tables.column_types(tables.read_inferred_staging(spark, str(tmp_path / "none"), ("title", "views")))
+    assert {tuple(r) for r in got.collect()} == {("title", "string", 0), ("views", "string", 0)}

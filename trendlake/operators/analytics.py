@@ -39,13 +39,14 @@ def top_videos_by_views(clean: DataFrame, n: int = TOP_K) -> DataFrame:
 
 
 def channel_statistics(clean: DataFrame) -> DataFrame:
-    """Per exact channel title (null is a group): rows, view totals and averages."""
+    """Per exact channel title (null is a group): rows, view totals and averages.
+    A total beyond 64 bits is null."""
     return (
         clean.groupBy("channel_title")
         .agg(
             F.count("video_id").alias("total_videos"),
             F.avg("views").alias("avg_views"),
-            F.sum("views").alias("total_views"),
+            F.try_sum("views").alias("total_views"),
             F.avg("likes").alias("avg_likes"),
             F.avg("comment_count").alias("avg_comments"),
         )

@@ -33,8 +33,8 @@ def channel_engagement_profile(clean: DataFrame) -> DataFrame:
     )
     sums = rows.groupBy("channel_title").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum("views").alias("v"), F.sum("likes").alias("l"),
-        F.sum("dislikes").alias("d"), F.sum("comment_count").alias("c"),
+        F.try_sum("views").alias("v"), F.try_sum("likes").alias("l"),
+        F.try_sum("dislikes").alias("d"), F.try_sum("comment_count").alias("c"),
     )
     return sums.select(
         "channel_title", "rows",

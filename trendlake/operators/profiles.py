@@ -59,7 +59,7 @@ def channel_like_ratio(clean: DataFrame) -> DataFrame:
     sums = (
         clean.where(F.col("likes").isNotNull() & F.col("dislikes").isNotNull())
         .groupBy("channel_title")
-        .agg(F.sum("likes").alias("likes"), F.sum("dislikes").alias("dislikes"))
+        .agg(F.try_sum("likes").alias("likes"), F.try_sum("dislikes").alias("dislikes"))
     )
     return sums.withColumn(
         "like_ratio", F.try_divide(F.col("likes"), F.col("likes") + F.col("dislikes"))

@@ -75,7 +75,7 @@ def region_category_views_pivot(clean: DataFrame, regions: tuple[str, ...] = REG
         .where(F.col("region").isin(*regions))
         .groupBy("category_id")
         .pivot("region", list(regions))
-        .agg(F.sum("views"))
+        .agg(F.try_sum("views"))
     )
     return grid.select("category_id", *[F.col(r).alias(f"views_{r.lower()}") for r in regions])
 
@@ -141,7 +141,7 @@ def views_rollup_region_category_month(clean: DataFrame) -> DataFrame:
         .agg(
             F.grouping_id().alias("gid"),
             F.count(F.lit(1)).alias("row_count"),
-            F.sum("views").alias("total_views"),
+            F.try_sum("views").alias("total_views"),
         )
         .select(
             (F.lit(3) - F.bit_count("gid")).cast("int").alias("level"),

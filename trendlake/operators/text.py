@@ -47,29 +47,19 @@ def tag_cooccurrence_pairs(clean: DataFrame, min_videos: int = 5) -> DataFrame:
     """Pairs of tags carried together by at least ``min_videos`` distinct videos.
 
     A tag carried by fewer than ``min_videos`` videos cannot be in any reported
-    pair, so such tags are removed before pairs are formed; pairs are then made
-    inside each video's own tag set, which the source caps in length."""
+    pair, so such tags are removed before pairs are formed. Pairs leave a video's
+    sorted tags one by one, so a video with thousands of tags needs no array of them."""
     video_tags = row_tags(clean).select("video_id", "tag").distinct()
     common = video_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") >= min_videos
     )
     kept = video_tags.join(common.select("tag"), "tag", "left_semi")
-    sets = kept.groupBy("video_id").agg(F.array_sort(F.collect_list("tag")).alias("ts"))
-    pairs = sets.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.col("ts"),
-                    lambda a: F.transform(
-                        F.filter(F.col("ts"), lambda b: b > a),
-                        lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    )
+    sets = kept.groupBy("video_id").agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+    firsts = sets.select("tags", F.posexplode("tags").alias("place", "tag_a"))
+    later = F.slice("tags", F.col("place") + 2, F.size("tags"))
+    pairs = firsts.select("tag_a", F.explode(later).alias("tag_b"))
     return (
-        pairs.groupBy(F.col("p.tag_a").alias("tag_a"), F.col("p.tag_b").alias("tag_b"))
+        pairs.groupBy("tag_a", "tag_b")
         .agg(F.count(F.lit(1)).alias("videos"))
         .where(F.col("videos") >= min_videos)
     )

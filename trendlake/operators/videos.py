@@ -191,7 +191,7 @@ def channel_monthly_growth(clean: DataFrame) -> DataFrame:
         "channel_title",
         F.year("trending_date").alias("year"),
         F.month("trending_date").alias("month"),
-    ).agg(F.sum("views").alias("month_views"))
+    ).agg(F.try_sum("views").alias("month_views"))
     index = F.col("year") * 12 + F.col("month")
     w = Window.partitionBy("channel_title").orderBy(index)
     prev_index = F.lag(index).over(w)

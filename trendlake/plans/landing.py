@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trendlake.operators.analytics import channel_statistics
 from trendlake.plans import jobs
 from trendlake.plans.common import clean_rows, raw_rows
-from trendlake.schema import CLEAN_SCHEMA, RAW_SCHEMA
+from trendlake.schema import CLEAN_SCHEMA, CSV_COLUMNS, RAW_SCHEMA
 from trendlake.session import new_run_dir, read_source
 from trendlake.sources import landing, tables
 from trendlake.sources.tables import read_jdbc, read_staging, read_table, write_jdbc, write_staging, \
@@ -95,6 +95,13 @@ def staging_csv_round_trip(spark: SparkSession, data_dir: str, root: str | None
     )
 
 
+def staging_inferred_types(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stage the clean rows as CSV and report the type that the values give each column."""
+    path = f"{root or new_run_dir(spark, 'csv-staging')}/staging"
+    write_staging(clean_rows(spark, data_dir), path, fmt="csv")
+    return tables.column_types(tables.read_inferred_staging(spark, path, CSV_COLUMNS))
+
+
 def table_round_trip(spark: SparkSession, data_dir: str, path: str | None = None,
                      fmt: str = "parquet") -> DataFrame:
     """Write the raw rows to one folder twice, replacing it, and read them back."""

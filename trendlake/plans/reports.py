@@ -230,6 +230,11 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.near_duplicate_titles(clean_rows(spark, data_dir, "video_id", "title"))
 
 
+def reupload_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Videos grouped by nearly equal titles, with each group's earliest upload."""
+    return similarity.reupload_families(clean_rows(spark, data_dir, "video_id", "title", "publish_time"))
+
+
 def channel_engagement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channels clustered by engagement profile."""
     rows = clean_rows(spark, data_dir, "channel_title", "views", "likes", "dislikes", "comment_count")

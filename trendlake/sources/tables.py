@@ -100,6 +100,31 @@ def read_staging(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return rows if with_markers else rows.where(F.col("video_id").isNotNull())
 
 
+def read_inferred_staging(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
+    """Read some columns of CSV staging without declared types: each column takes the
+    narrowest type that all its values fit, and text if it has none. Whole numbers beyond
+    64 bits count as doubles."""
+    reader = spark.read.options(**CSV_OPTIONS).option("inferSchema", "true")
+    try:
+        rows = reader.option("basePath", path).csv(path)
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # Staging without rows has no files.
+        rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+    return rows.select(*[
+        F.col(c).cast("double").alias(c) if isinstance(rows.schema[c].dataType, T.DecimalType) else c
+        for c in columns
+    ])
+
+
+def column_types(df: DataFrame) -> DataFrame:
+    """Per column of ``df``: its name, its type and how many values are not null."""
+    columns = [F.struct(F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"),
+                        F.count(name).alias("filled")) for name, kind in df.dtypes]
+    return df.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def compact_staging(spark: SparkSession, staging_dir: str, path: str, schema: T.StructType) -> DataFrame:
     """Rewrite staging, one folder per source file, as a table with one folder per region
     and trending month, each holding few files, and read it back. Staging stays as it is."""
