@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.llm import decontamination, mixing, neardup, quality, sharding
-from trendlake.llm.common import stored
-from trendlake.session import read_source
+from trendlake.session import read_source, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlake.session import new_run_dir
-
 
 def fold(doc_id: str, parts: int) -> Column:
     """Fold 0 to parts-1 of a row: crc32 of its id as text; a missing id counts as ''."""
@@ -30,14 +28,6 @@ def text_bytes(text: str = "text") -> Column:
 BROADCAST_IDS = 1_000_000
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as a Parquet table below the session's checkpoint folder and read
-    back, so that later steps neither repeat its work nor depend on the executors that did it."""
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def small_side(ids: DataFrame) -> DataFrame:
     """A stored table of ids, marked for broadcast if it has few enough rows."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids

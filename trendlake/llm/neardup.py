@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from trendlake.llm.common import small_side, stored
-from trendlake.llm.components import connected_components
+from trendlake.llm.common import small_side
+from trendlake.operators.components import connected_components
+from trendlake.session import stored
 
 WORDS = 5
 BANDS, ROWS = 20, 6
