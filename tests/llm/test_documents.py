@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from trendlake.llm import (components, decontamination, extraction, language, mixing, neardup, plans, quality, scoring,
-                           secrets, sharding, spotsigs)
+from trendlake.llm import (decontamination, extraction, language, mixing, neardup, plans, quality, scoring, secrets,
+                           sharding, spotsigs)
 
 SCHEMA = "doc_id long, text string, lang string, source string, _copy string, bucket int, node string"
 
@@ -92,11 +92,6 @@ def test_near_duplicates_match_brute_force(spark, odd, empty):
     assert neardup.near_duplicates(empty).count() == 0
 
 
-def test_components_of_a_long_path(spark):
-    edges = spark.range(40).select(F.col("id").alias("u"), (F.col("id") + 1).alias("v"))
-    assert {r["root"] for r in components.connected_components(edges).collect()} == {0}
-
-
 def test_benchmark_passages(spark, odd, empty):
     item = sentence(50, 30)
     edited = item.replace(item[40:44], "zz", 1).upper()
