@@ -157,3 +157,11 @@ def test_fingerprints_of_edited_texts(odd, empty):
 def test_pipeline_runs_whole(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, sf_dir).columns == [*docs.columns, "shard", "slot"]
+
+
+def test_few_labels_keep_good_documents(spark, sf_dir):
+    docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
+    kept = quality.keep_good(docs, labels).join(labels, "doc_id").groupBy("quality").count()
+    shares = {r["quality"]: r["count"] / labels.where(F.col("quality") == r["quality"]).count() for r in kept.collect()}
+    assert shares[1] > 0.9 and shares.get(0, 0) < 0.5
+    assert quality.keep_good(docs, labels.limit(0)).count() == docs.count()

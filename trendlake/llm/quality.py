@@ -6,7 +6,8 @@ the bad examples gets smaller under the bad dictionary. The signals are the diff
 the two compressed sizes over their sum, for the whole text and for its worst chunk (a
 clean page may end in junk), and how far the text shrinks at all (endless repetition
 shrinks under any dictionary). A logistic fit on labelled texts that the dictionaries
-haven't seen turns them into a probability.
+haven't seen turns them into a probability. With too few labels to train a dictionary, the
+chunks themselves serve as one.
 
 The dictionaries and the fit take a bounded sample of labelled texts; scoring reads
 every text whole, in Arrow batches, and shuffles nothing.
@@ -27,11 +28,13 @@ from pyspark.sql.types import ArrayType, BinaryType
 CHUNK_BYTES = 300
 DICTIONARY_BYTES = 112_640
 SIGNALS = 4
+#: With fewer chunks in either class, zstandard has too little to train on.
+TRAINED_CHUNKS = 80
 
 
 @dataclass
 class QualityModel:
-    """Dictionaries (None if there were too few labels to learn from) and logistic weights,
+    """Dictionaries (None if the labels at hand can't tell good from bad) and logistic weights,
     the constant last."""
 
     good: bytes | None
@@ -101,14 +104,21 @@ def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.append(slope, w[-1] - slope @ mean)
 
 
+def _joined(chunks: list[bytes]) -> bytes:
+    """Chunks spread evenly over all of them, as many as a dictionary holds."""
+    chunks = sorted(chunks)
+    step = max(1, -(-sum(map(len, chunks)) // DICTIONARY_BYTES))
+    return b"".join(chunks[::step])
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = 6_000,
                 text: str = "text", doc_id: str = "doc_id", quality: str = "quality") -> QualityModel:
     """Learn from up to ``labelled_rows`` labelled documents of each class, picked by a hash
-    of their id: half train the dictionaries, half the calibration.
+    of their id: half make the dictionaries, half the calibration.
 
-    Labels other than 0 and 1 and labels without a document are ignored. If a class has
-    fewer than 20 labelled texts, the model scores every text with the share of good ones
-    (one added to each count), so 0.5 without any label.
+    Labels other than 0 and 1 and labels without a document are ignored. If either half lacks
+    a class, nothing can be learnt, and the model scores every text with the share of good
+    ones (one added to each count), so 0.5 without any label.
     """
     picked = None
     for value in (0, 1):
@@ -124,16 +134,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = 6_000,
     chunks: dict[int, list[bytes]] = {0: [], 1: []}
     for row in texts.where(for_dictionary).select("_good", _sample_chunks("_text").alias("c")).collect():
         chunks[row["_good"]] += [bytes(c) for c in row["c"]]
-    if min(map(len, chunks.values())) < 80:
+    if min(map(len, chunks.values())) >= TRAINED_CHUNKS:
+        bad, good = (zstandard.train_dictionary(DICTIONARY_BYTES, sorted(chunks[v])).as_bytes() for v in (0, 1))
+    else:
+        bad, good = (_joined(chunks[v]) for v in (0, 1))
+    rows = []
+    if bad and good:
+        rows = texts.where(~for_dictionary).select("_good", compression_signals(good, bad)("_text").alias("x")).collect()
+    if len({r["_good"] for r in rows}) < 2:
         counts = {r["_good"]: r["count"] for r in texts.groupBy("_good").count().collect()}
         odds = (counts.get(1, 0) + 1) / (counts.get(0, 0) + 1)
         return QualityModel(None, None, np.array([0.0] * SIGNALS + [np.log(odds)]))
-    bad, good = (zstandard.train_dictionary(DICTIONARY_BYTES, sorted(chunks[v])).as_bytes() for v in (0, 1))
-    rows = texts.where(~for_dictionary).select("_good", compression_signals(good, bad)("_text").alias("x")).collect()
     x, y = np.array([r["x"] for r in rows]).reshape(-1, SIGNALS), np.array([r["_good"] for r in rows], float)
     return QualityModel(good, bad, _logistic(x, y))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, text: str = "text") -> DataFrame:
-    """The documents that score at least ``threshold``, with the columns they came with."""
-    return docs.where(fit_quality(docs, labels, text=text).score(F.col(text)) >= threshold)
+    """The documents that score at least ``threshold``, with the columns they came with; all
+    of them if the labels can't tell good from bad."""
+    model = fit_quality(docs, labels, text=text)
+    return docs if model.good is None else docs.where(model.score(F.col(text)) >= threshold)
