@@ -165,3 +165,15 @@ def test_few_labels_keep_good_documents(spark, sf_dir):
     shares = {r["quality"]: r["count"] / labels.where(F.col("quality") == r["quality"]).count() for r in kept.collect()}
     assert shares[1] > 0.9 and shares.get(0, 0) < 0.5
     assert quality.keep_good(docs, labels.limit(0)).count() == docs.count()
+
+
+def test_partly_quoted_benchmark_items(spark):
+    item = sentence(60, 80)[:300]
+    half = item[140:].replace(item[200:203], "#", 1)
+    docs = spark.createDataFrame([(1, f"{sentence(61)} | {item[:250]} | {sentence(62)}"), (2, f"{sentence(63)} | {half}"),
+                                  (3, f"{sentence(64)} {item[:60]} {sentence(65)}")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r["doc_id"]: r for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    start = len(sentence(61)) + 3
+    assert set(found) == {1, 2} and found[1][1:] == (1, start, start + 250, 0) and 0 < found[2]["edits"] <= 3
+    assert [r["doc_id"] for r in decontamination.without_benchmark(docs, benchmark).collect()] == [3]

@@ -1,10 +1,14 @@
-"""Find passages of benchmark items in documents, with up to 8% of their characters edited.
+"""Find benchmark items and parts of them in documents, with up to 8% of their characters edited.
 
 By the q-gram lemma, an item of m characters that occurs with at most k edits shares at
 least m - q + 1 - k*q of its q-grams with the passage, on diagonals (place in the document
 less place in the item) at most k apart. Shared q-grams are counted in overlapping bands
 of diagonals; a band that reaches the bound is verified by an alignment within the band.
 
+A document may quote only part of an item. Long items are therefore also looked for in
+overlapping pieces of fixed length, and adjacent pieces that are found make up one passage.
+Any quote of at least ``PIECE + STEP - 1`` characters holds a whole piece.
+
 Benchmark items are indexed in blocks of bounded size, and each block is sent to the
 documents, which are read whole and stay where they are. Case and the amount of white
 space make no difference.
@@ -25,6 +29,8 @@ from trendlake.llm.common import free_name
 
 Q = 10
 EDIT_SHARE = 0.08
+#: Length of the pieces of longer items, and how far apart they begin.
+PIECE, STEP = 100, 50
 #: Characters of benchmark text in one block; its index takes about 25 bytes for each.
 BLOCK_CHARS = 2_000_000
 
@@ -80,12 +86,21 @@ def _power(n: int) -> np.uint32:
 
 class ItemIndex:
     """The q-grams of a block of items (id, text). Items of under ``Q`` characters have none
-    and are found nowhere; short items get a smaller budget, so that the lemma still holds."""
+    and are found nowhere; short items get a smaller budget, so that the lemma still holds.
+
+    Parts are numbered: first each item as a whole, then the pieces of all longer ones."""
 
     def __init__(self, items: list[tuple]):
         self.ids = [i for i, _ in items]
         self.codes = [normalized(t)[0] for _, t in items]
-        lengths = np.array([len(c) for c in self.codes] or [0])
+        whole = np.array([len(c) for c in self.codes] or [0])
+        self.pieces = np.where(whole > PIECE, (whole - PIECE) // STEP + 1, 0)
+        before = np.cumsum(self.pieces) - self.pieces
+        self.first_piece = len(whole) + before
+        self.owner = np.append(np.arange(len(whole)), np.repeat(np.arange(len(whole)), self.pieces))
+        self.offset = np.append(np.zeros(len(whole), int),
+                                STEP * (np.arange(self.pieces.sum()) - np.repeat(before, self.pieces)))
+        lengths = np.append(whole, np.full(self.pieces.sum(), PIECE))
         self.budget = np.maximum(np.minimum((lengths * EDIT_SHARE).astype(int), (lengths - Q) // Q), 0)
         self.needed = np.maximum(lengths - Q + 1 - self.budget * Q, 1)
         grams = [_gram_hashes(c) for c in self.codes]
@@ -99,8 +114,8 @@ class ItemIndex:
         self.filter[self.hashes >> np.uint32(32 - _FILTER_BITS)] = True
 
     def find(self, text: str | None) -> list[tuple]:
-        """(item id, start, end, edits) of each passage of an item, in the text's code
-        points, by start; passages of one item don't overlap."""
+        """(item id, start, end, edits) of each passage that holds an item or part of it, in the
+        text's code points, by start; passages of one item don't overlap."""
         codes, places = normalized(text)
         hashes = _gram_hashes(codes)
         at = np.flatnonzero(self.filter[hashes >> np.uint32(32 - _FILTER_BITS)])
@@ -112,28 +127,79 @@ class ItemIndex:
         # All (document place, item, item place) with equal q-grams.
         times = self.count[found]
         entry = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        item = self.item[entry]
-        width = self.budget[item] + 1
-        band = (np.repeat(at, times) - self.place[entry]) // width
+        item, place = self.item[entry], self.place[entry]
+        diagonal = np.repeat(at, times) - place
+        parts, diagonals = [item], [diagonal]
+        for back in range(PIECE // STEP):
+            piece = place // STEP - back
+            inside = (piece >= 0) & (piece < self.pieces[item]) & (place + Q <= piece * STEP + PIECE)
+            parts.append((self.first_piece[item] + piece)[inside])
+            diagonals.append((diagonal + piece * STEP)[inside])
+        part = np.concatenate(parts)
+        band = np.concatenate(diagonals) // (self.budget[part] + 1)
         # A band spans two widths, so that diagonals up to one width apart share one.
-        key = (np.concatenate([item, item]).astype(np.int64) << 32) + np.concatenate([band, band - 1]) + (1 << 31)
+        key = (np.concatenate([part, part]).astype(np.int64) << 32) + np.concatenate([band, band - 1]) + (1 << 31)
         keys, counts = np.unique(key, return_counts=True)
-        items = keys >> 32
-        regions = [(int(i), int(k & 0xFFFFFFFF) - (1 << 31))
-                   for i, k in zip(items[counts >= self.needed[items]], keys[counts >= self.needed[items]])]
-        passages = []
-        for i, b in regions:
-            width = int(self.budget[i]) + 1
-            aligned = banded_alignment(self.codes[i], codes, b * width, 2 * width - 1, int(self.budget[i]))
-            if aligned:
-                passages.append((aligned[0], i, *aligned[1:]))
+        keys = keys[counts >= self.needed[keys >> 32]]
+        regions = [(int(k >> 32), int(k & 0xFFFFFFFF) - (1 << 31)) for k in keys]
         chosen: dict[int, list[tuple[int, int, int]]] = {}
+        passages = [(p[0], i, *p[1:]) for i, b in regions if i < len(self.codes) and (p := self._align(i, b, codes))]
         for edits, i, start, end in sorted(passages):
-            if all(end <= s or start >= e for s, e, _ in chosen.setdefault(i, [])):
-                chosen[i].append((start, end, edits))
+            _add(chosen.setdefault(i, []), start, end, edits)
+        pieces: dict[int, dict[int, list[tuple[int, int, int]]]] = {}
+        for part, b in regions:
+            i = int(self.owner[part])
+            middle = b * (int(self.budget[part]) + 1) + PIECE // 2
+            if part < len(self.codes) or any(s <= middle < e for s, e, _ in chosen.get(i, ())):
+                continue
+            if p := self._align(part, b, codes):
+                _add(pieces.setdefault(i, {}).setdefault(int(self.offset[part]), []), p[1], p[2], p[0])
+        for i, found in pieces.items():
+            for start, end, edits in sorted(self._merged(i, found, codes), key=lambda p: (p[0] - p[1], p)):
+                _add(chosen.setdefault(i, []), start, end, edits)
         return sorted(((self.ids[i], int(places[s]), int(places[e - 1]) + 1, edits)
                        for i, spans in chosen.items() for s, e, edits in spans), key=lambda p: p[1:])
 
+    def _align(self, part: int, band: int, codes: np.ndarray) -> tuple[int, int, int] | None:
+        budget, offset = int(self.budget[part]), int(self.offset[part])
+        wanted = self.codes[self.owner[part]]
+        if part >= len(self.codes):
+            wanted = wanted[offset:offset + PIECE]
+        return banded_alignment(wanted, codes, band * (budget + 1), 2 * budget + 1, budget)
+
+    def _merged(self, i: int, found: dict[int, list[tuple[int, int, int]]], codes: np.ndarray) -> Iterator[tuple]:
+        """(start, end, edits) of the passages that an item's pieces make up; ``found`` has the
+        places of each piece by its offset in the item."""
+        item, stray = self.codes[i], 2 * int(PIECE * EDIT_SHARE)
+        runs: list[dict] = []
+        for offset in sorted(found):
+            for start, end, edits in found[offset]:
+                for run in runs:
+                    drift = abs(start - offset - run["diagonal"])
+                    if run["last"] < offset <= run["last"] + PIECE and drift <= stray:
+                        run.update(last=offset, diagonal=start - offset, end=end, most=run["most"] + 2 * edits + drift)
+                        break
+                else:
+                    runs.append({"first": offset, "last": offset, "diagonal": start - offset, "start": start,
+                                 "end": end, "edits": edits, "most": 2 * edits})
+        for run in runs:
+            low, high = run["first"], run["last"] + PIECE
+            edits, start, end = run["edits"], run["start"], run["end"]
+            if run["last"] > low:
+                # Pieces overlap, so their edits can't be added up.
+                edits, start, end = banded_alignment(item[low:high], codes, start, 0, run["most"]) or (run["most"], start, end)
+            while low and start and item[low - 1] == codes[start - 1]:
+                low, start = low - 1, start - 1
+            while high < len(item) and end < len(codes) and item[high] == codes[end]:
+                high, end = high + 1, end + 1
+            yield start, end, edits
+
+
+def _add(spans: list[tuple[int, int, int]], start: int, end: int, edits: int) -> None:
+    """Add a passage unless it overlaps one that is there."""
+    if all(end <= s or start >= e for s, e, _ in spans):
+        spans.append((start, end, edits))
+
 
 def _place(item: np.ndarray, text: np.ndarray) -> int | None:
     """Where ``item`` first stands in ``text`` unedited."""
@@ -199,7 +265,7 @@ def _passages(text: Column, index: ItemIndex, id_type) -> Column:
 
 def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
                        item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """A row for each passage of a benchmark item in a document: the document's id, the
+    """A row for each passage of a document that holds a benchmark item or a long part of one: the document's id, the
     item's id, start and end in code points, and edits. Documents without one have no row,
     nor have empty and missing texts. Repeated rows and repeated items are all reported."""
     docs = docs.select(doc_id, text)
@@ -216,7 +282,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_id: str = "item_id",
                       item_text: str = "text") -> DataFrame:
-    """The documents that hold no passage of a benchmark item, with the columns they came with."""
+    """The documents that hold no benchmark item and no long part of one, with the columns they came with."""
     found = free_name(docs, "_passages")
     for index in _blocks(benchmark, item_id, item_text):
         searched = docs.withColumn(found, F.size(_passages(F.col(text), index, benchmark.schema[item_id].dataType)))
