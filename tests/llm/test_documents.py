@@ -177,3 +177,15 @@ def test_partly_quoted_benchmark_items(spark):
     start = len(sentence(61)) + 3
     assert set(found) == {1, 2} and found[1][1:] == (1, start, start + 250, 0) and 0 < found[2]["edits"] <= 3
     assert [r["doc_id"] for r in decontamination.without_benchmark(docs, benchmark).collect()] == [3]
+
+
+def test_languages_that_have_only_long_texts(spark):
+    def words(letters, seed, n):
+        rng = random.Random(seed)
+        return " ".join("".join(rng.choices(letters, k=5)) for _ in range(n))
+
+    docs = spark.createDataFrame([(i, words("abcdefg", i, 100), "short") for i in range(20)]
+                                 + [(i, words("mnopqrs", i, 6_000), "long") for i in range(20, 30)],
+                                 "doc_id long, text string, lang string")
+    found = docs.select("lang", language.learn_languages(docs).predict(F.col("text"))["lang"].alias("found"))
+    assert found.where("lang = found").count() == 30

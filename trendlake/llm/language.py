@@ -212,20 +212,39 @@ def calibrate(models: LanguageModels, samples: dict[str, list[str]]) -> None:
             models.limits[k] = 1.1 * np.quantile(entropy[truth == k, k], 0.995)
 
 
+#: Pieces that are taken of a text too long to learn from whole.
+PIECES = 10
+
+
+def _bounded(text: Column, longest: int) -> Column:
+    """The text, or ``PIECES`` pieces spread evenly over it if it is longer than ``longest``,
+    which they have together. Pieces hold letters with single spaces between words."""
+    size = longest // PIECES
+
+    def pieces(words: Column) -> Column:
+        gap = (F.length(words) - size) / (PIECES - 1)
+        return F.when(F.length(words) <= longest, words).otherwise(F.array_join(F.transform(
+            F.sequence(F.lit(0), F.lit(PIECES - 1)),
+            lambda i: F.substring(words, (i * gap).cast("int") + 1, F.lit(size))), " "))
+
+    words = F.array(F.regexp_replace(text, r"\P{L}+", " "))
+    return F.when(F.length(text) <= longest, text).otherwise(F.element_at(F.transform(words, pieces), 1))
+
+
 def learn_languages(docs: DataFrame, per_language: int = 400, longest: int = 20_000, order: int = 4,
                     text: str = "text", lang: str = "lang", doc_id: str = "doc_id") -> LanguageModels:
     """Fit and calibrate on about ``per_language`` documents of each language, drawn by a
-    hash of their id among texts of up to ``longest`` characters; a quarter of them only
-    calibrates. Rows without a language, or without a letter, teach nothing. Without any
+    hash of their id; a quarter of them only calibrates. Of a text with more than ``longest``
+    characters, pieces from start to end with that many in all are used. Rows without a language, or without a letter, teach nothing. Without any
     such row, every text is ``und``."""
-    rows = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}") & (F.length(text) <= longest))
+    rows = docs.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     # One row per language, like the models themselves.
     counts = {r["lang"]: r["count"] for r in rows.groupBy(F.col(lang).alias("lang")).count().collect()}
     if not counts:
         return LanguageModels()
     shares = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, per_language / n))])
     draw = F.shiftrightunsigned(F.xxhash64(F.col(doc_id)), 11) * F.lit(2.0 ** -53) / F.element_at(shares, F.col(lang))
-    picked = rows.select(F.col(lang).alias("lang"), F.col(text).alias("text"), draw.alias("draw")).where("draw < 1")
+    picked = rows.where(draw < 1).select(F.col(lang).alias("lang"), _bounded(F.col(text), longest).alias("text"), draw.alias("draw"))
     fit: dict[str, list[str]] = {}
     check: dict[str, list[str]] = {}
     for row in picked.collect():
