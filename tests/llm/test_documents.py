@@ -189,3 +189,19 @@ def test_languages_that_have_only_long_texts(spark):
                                  "doc_id long, text string, lang string")
     found = docs.select("lang", language.learn_languages(docs).predict(F.col("text"))["lang"].alias("found"))
     assert found.where("lang = found").count() == 30
+
+
+def test_rare_tokens_depend_on_their_context(spark):
+    """Words left_i and right_i are equally common, and right_i always follows left_i."""
+    def pairs(shift):
+        left, right = F.concat(F.lit("left"), F.col("id") % 1600), F.concat(F.lit("right"), (F.col("id") + shift) % 1600)
+        return F.concat_ws(" ", left, right).alias("text")
+
+    training = spark.range(0, 1600 * 40, 1, 2).select(pairs(0))
+    docs = spark.range(1600).select("id", pairs(0), F.lit(0).alias("shift")).union(
+        spark.range(1600).select("id", pairs(7), F.lit(7).alias("shift")))
+    vocabulary = scoring.Vocabulary.of(scoring.count_tokens(training))
+    rare = {i for i in range(1600) if vocabulary.look_up(scoring.tokens(f"right{i}"))[0][0] == scoring.RARE}
+    found = {(r["id"], r["shift"]): r["score"] for r in scoring.score_texts(docs, training).collect()}
+    gains = [found[i, 0] - found[i, 7] for i in rare if (i + 7) % 1600 in rare]
+    assert len(gains) > 500 and sum(gains) / len(gains) > 0.1

@@ -3,9 +3,11 @@
 The next token depends on the three before it through hashed features: the last token,
 the one before it, both together, and the third to last. A class-factored softmax keeps
 that cheap: the most frequent tokens sit in 32 classes of 32 by frequency; the model first
-predicts the class, then the token in it. One place stands for all rarer tokens, which
-share its probability by their smoothed counts, so that the probabilities of all tokens,
-unseen ones included, add up to one.
+predicts the class, then the token in it. One place stands for all rarer tokens. They are
+dealt by hash over tail classes, whose number grows with the vocabulary; the model predicts
+the tail class from the context too, in steps of 32 choices that start out from the counts.
+The tokens of a tail class share its probability by their smoothed counts, so that the
+probabilities of all tokens, an unseen one in each class included, add up to one.
 
 Counts cover every training token. The weights learn from a fixed share of all training
 positions, which grows with the corpus: in each round, tasks update a copy of the weights
@@ -31,7 +33,11 @@ PLACES = CLASSES * CLASSES
 RARE, END = 0, 1
 #: Ids of context tokens: places, and as many hashed ids for tokens without one.
 CONTEXTS = 2 * PLACES
-CLASS_ROWS, WORD_ROWS = 1 << 13, 1 << 15
+CLASS_ROWS, WORD_ROWS, TAIL_ROWS = 1 << 13, 1 << 15, 1 << 15
+#: Rarer tokens that a tail class holds on average, at least.
+TAIL_TOKENS = 32
+#: Steps to tail classes start from counts and see few examples each, so they learn slower.
+TAIL_RATE = 0.1
 #: Tokens whose counts are sent to every task (12 bytes each); others are joined.
 FREQUENT = 1 << 18
 #: Share of training positions that the weights learn from.
@@ -66,15 +72,16 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
 @dataclass
 class Vocabulary:
     """Sorted hashes of the frequent tokens, their counts and places (``RARE`` without one of
-    their own); training tokens and distinct ones overall, and of those that share ``RARE``."""
+    their own); training tokens and distinct ones overall; the smoothed count of each tail
+    class, of which there are ``CLASSES`` ** ``depth``."""
 
     hashes: np.ndarray
     counts: np.ndarray
     places: np.ndarray
     total: int
     distinct: int
-    rare_total: int
-    rare_distinct: int
+    depth: int
+    tail: np.ndarray
 
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
@@ -97,8 +104,22 @@ class Vocabulary:
         order = np.argsort(hashes)
         placed = places != RARE
         total, distinct = whole[0] or 0, whole[1]
-        return cls(hashes[order], n[order], places[order], total, distinct,
-                   total - int(n[placed].sum()), distinct - int(placed.sum()))
+        depth = 0
+        while CLASSES ** (depth + 1) * TAIL_TOKENS <= distinct - int(placed.sum()):
+            depth += 1
+        # 0.1 for each token and for one unseen token in each class.
+        tail = np.full(CLASSES ** depth, 0.1)
+        node = F.shiftrightunsigned("token", 64 - 5 * depth) if depth else F.lit(0).cast("long")
+        sums = counts.groupBy(node.alias("node")).agg((F.sum("n") + 0.1 * F.count("*")).alias("mass")).toPandas()
+        tail[sums["node"].to_numpy(np.int64)] += sums["mass"].to_numpy(float)
+        np.subtract.at(tail, tail_classes(hashes[placed], depth), n[placed] + 0.1)
+        return cls(hashes[order], n[order], places[order], total, distinct, depth, np.maximum(tail, 0.1))
+
+    def tail_priors(self) -> list[np.ndarray]:
+        """For each step towards a tail class: log of the smoothed counts behind each choice, a
+        row for each way to get there."""
+        return [np.log(self.tail.reshape(CLASSES ** (step + 1), -1).sum(axis=1)).reshape(-1, CLASSES).astype(np.float32)
+                for step in range(self.depth)]
 
     def look_up(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Place and count of each token; count -1 if it isn't among the frequent ones."""
@@ -110,64 +131,88 @@ class Vocabulary:
             np.where(known, self.counts[at], -1)
 
 
-def contexts(places: np.ndarray, found: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each token: ids of the three tokens before it (0 before the start), and its place.
-    ``starts`` has each token's distance from the start of its text."""
+def tail_classes(found: np.ndarray, depth: int) -> np.ndarray:
+    """Tail class of each token: the first bits of its hash, five for each step."""
+    return (found >> np.uint64(64 - 5 * depth)).astype(np.int64) if depth else np.zeros(len(found), np.int64)
+
+
+def contexts(places: np.ndarray, found: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+    """For each token: ids of the three tokens before it (0 before the start), its place and
+    its tail class. ``starts`` has each token's distance from the start of its text."""
     ids = np.where(places == RARE, PLACES + (found & np.uint64(PLACES - 1)).astype(np.int64), places)
-    out = np.zeros((len(places), 4), np.int16)
+    out = np.zeros((len(places), 5), np.int32)
     for back in (1, 2, 3):
         out[back:, back - 1] = ids[:-back]
         out[starts < back, back - 1] = 0
     out[:, 3] = places
+    out[:, 4] = tail_classes(found, depth)
     return out
 
 
-def _rows(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Weight rows of each token's features, for its class and for its place in the class."""
+def _steps(weights: np.ndarray, window: np.ndarray, priors: list[np.ndarray]) -> Iterator[tuple]:
+    """The choices that lead to each token: its class, its place in the class and, for tokens
+    that share ``RARE``, the steps to their tail class. Each comes as the table of weights, the
+    tokens concerned, the rows of their features, the right choice and the scores to start from."""
+    classes, words, tail = np.split(weights, [CLASS_ROWS, CLASS_ROWS + WORD_ROWS])
     one, two, three = (window[:, k].astype(np.uint32) for k in range(3))
     features = np.stack([one, two + 5003, one * np.uint32(CONTEXTS) + two + 9973, three + 14983], axis=1)
     mixed = features * np.uint32(0x9E3779B1)
-    inner = (mixed ^ (window[:, 3:].astype(np.uint32) // CLASSES + 1) * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D)
-    return mixed >> np.uint32(32 - 13), inner >> np.uint32(32 - 15)
 
+    def within(mixed: np.ndarray, node: np.ndarray) -> np.ndarray:
+        inner = (mixed ^ (node.astype(np.uint32) + 1)[:, None] * np.uint32(0x85EBCA77)) * np.uint32(0xC2B2AE3D)
+        return (inner >> np.uint32(32 - 15)).astype(np.uint16)
+
+    place, every = window[:, 3], np.arange(len(window))
+    yield classes, every, (mixed >> np.uint32(32 - 13)).astype(np.uint16), place // CLASSES, None
+    yield words, every, within(mixed, place // CLASSES), place % CLASSES, None
+    rare = np.flatnonzero(place == RARE)
+    if len(rare):
+        mixed, end = mixed[rare], window[rare, 4]
+        for step, prior in enumerate(priors):
+            choice = end >> 5 * (len(priors) - 1 - step)
+            node = choice >> 5
+            yield tail, rare, within(mixed, node + CLASSES ** step), choice & (CLASSES - 1), prior[node]
 
-def _log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+
+def _log_softmax(weights: np.ndarray, rows: np.ndarray, prior: np.ndarray | None) -> np.ndarray:
     scores = weights[rows[:, 0]]
     for k in range(1, rows.shape[1]):
         scores += weights[rows[:, k]]
+    if prior is not None:
+        scores += prior
     scores -= scores.max(axis=1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def log_probabilities(weights: np.ndarray, window: np.ndarray) -> np.ndarray:
-    """Natural log probability of each token's place, given its context."""
-    total = np.empty(len(window))
+def log_probabilities(weights: np.ndarray, window: np.ndarray, priors: list[np.ndarray]) -> np.ndarray:
+    """Natural log probability of each token's place, and of its tail class if it shares
+    ``RARE``, given its context."""
+    total = np.zeros(len(window))
     for i in range(0, len(window), _BATCH_TOKENS):
-        part = window[i:i + _BATCH_TOKENS]
-        outer, inner = _rows(part)
-        at = np.arange(len(part))
-        total[i:i + len(part)] = (_log_softmax(weights[:CLASS_ROWS], outer)[at, part[:, 3] // CLASSES]
-                                  + _log_softmax(weights[CLASS_ROWS:], inner)[at, part[:, 3] % CLASSES])
+        for table, at, rows, wanted, prior in _steps(weights, window[i:i + _BATCH_TOKENS], priors):
+            total[i + at] += _log_softmax(table, rows, prior)[np.arange(len(at)), wanted]
     return total
 
 
-def gradient_updates(weights: np.ndarray, window: np.ndarray, rate: float) -> None:
+def gradient_updates(weights: np.ndarray, window: np.ndarray, priors: list[np.ndarray], rate: float) -> None:
     """One pass of mini-batch updates over the tokens, in place."""
     for i in range(0, len(window), 2048):
-        part = window[i:i + 2048]
-        for table, rows, wanted in zip((weights[:CLASS_ROWS], weights[CLASS_ROWS:]), _rows(part),
-                                       (part[:, 3] // CLASSES, part[:, 3] % CLASSES)):
-            error = -np.exp(_log_softmax(table, rows))
-            error[np.arange(len(part)), wanted] += 1
+        for table, at, rows, wanted, prior in _steps(weights, window[i:i + 2048], priors):
+            error = -np.exp(_log_softmax(table, rows, prior))
+            error[np.arange(len(at)), wanted] += 1
             flat = rows.ravel()
             order = np.argsort(flat, kind="stable")
-            touched, first, times = np.unique(flat[order], return_index=True, return_counts=True)
+            ordered = flat[order]
+            first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+            times = np.diff(np.append(first, len(ordered)))
             step = np.add.reduceat(error[order // rows.shape[1]], first, axis=0)
-            table[touched] += rate * step / np.sqrt(times)[:, None]
+            pace = rate if prior is None else rate * TAIL_RATE
+            table[ordered[first]] += (pace / np.sqrt(times)).astype(np.float32)[:, None] * step
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = ROUNDS) -> np.ndarray:
-    """Weights of the model: ``CLASS_ROWS`` rows for classes, then ``WORD_ROWS`` for places."""
+    """Weights of the model: ``CLASS_ROWS`` rows for classes, then ``WORD_ROWS`` for places
+    and ``TAIL_ROWS`` for tail classes."""
     def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             window, found = _windows(batch["text"], vocabulary)[:2]
@@ -176,8 +221,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
             yield pd.DataFrame({"positions": [chosen.tobytes()]})
 
     positions = stored(docs.select(F.col(text).alias("text")).mapInPandas(sample, "positions binary"), "positions")
-    weights = np.zeros((CLASS_ROWS + WORD_ROWS, CLASSES), np.float32)
-    slices = 64
+    weights = np.zeros((CLASS_ROWS + WORD_ROWS + TAIL_ROWS, CLASSES), np.float32)
+    priors, slices = vocabulary.tail_priors(), 64
     for k in range(rounds):
         now, rate = weights, 0.3 / (1 + k)
 
@@ -185,8 +230,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
             own, n = now.copy(), 0
             for batch in batches:
                 for data in batch["positions"]:
-                    window = np.frombuffer(data, np.int16).reshape(-1, 4)
-                    gradient_updates(own, window, rate)
+                    window = np.frombuffer(data, np.int32).reshape(-1, 5)
+                    gradient_updates(own, window, priors, rate)
                     n += len(window)
             if n:
                 yield pd.DataFrame({"slice": range(slices), "n": float(n), "weights": [
@@ -213,15 +258,17 @@ def _windows(texts: pd.Series, vocabulary: Vocabulary):
     found = np.concatenate(each)
     starts = np.arange(len(found)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     places, counts = vocabulary.look_up(found)
-    return contexts(places, found, starts), found, places, counts, lengths
+    return contexts(places, found, starts, vocabulary.depth), found, places, counts, lengths
 
 
 def _scores(text: Column, vocabulary: Vocabulary, weights: np.ndarray) -> Column:
     """Per text: tokens, known ones among the frequent, sums of log10(count + 0.1) over the
-    frequent and over those of them that share ``RARE``, tokens that share it, the model's
-    log10 probability of all places, and the hashes of the tokens that aren't frequent."""
-    @F.pandas_udf("n_tokens long, n_known long, counts double, rare_counts double, n_rare long, places double,"
-                  " others array<long>")
+    frequent and over those of them that share ``RARE``, the model's log10 probability of all
+    places and tail classes, less log10 of the smoothed counts of the latter, and the hashes
+    of the tokens that aren't frequent."""
+    priors, shared = vocabulary.tail_priors(), np.log10(vocabulary.tail)
+
+    @F.pandas_udf("n_tokens long, n_known long, counts double, rare_counts double, places double, others array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
@@ -231,8 +278,8 @@ def _scores(text: Column, vocabulary: Vocabulary, weights: np.ndarray) -> Column
                 known, rare = counts >= 0, places == RARE
                 logs = np.where(known, np.log10(np.maximum(counts, 0) + 0.1), 0)
                 ends = np.cumsum(~known)[begin + lengths - 1]
-                columns = {"n_known": known, "counts": logs, "rare_counts": logs * rare, "n_rare": rare,
-                           "places": log_probabilities(weights, window) / np.log(10)}
+                columns = {"n_known": known, "counts": logs, "rare_counts": logs * rare,
+                           "places": log_probabilities(weights, window, priors) / np.log(10) - shared[window[:, 4]] * rare}
                 parts.append(pd.DataFrame(
                     {"n_tokens": lengths} | {k: np.add.reduceat(v, begin, dtype=float if v.dtype.kind == "f" else int)
                                              for k, v in columns.items()}
@@ -263,9 +310,8 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text") -> Dat
         F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("other_counts"), F.count("n").alias("other_known"))
     joined = scored.join(sums, "key", "left").fillna(0, ["other_counts", "other_known"])
     whole = float(np.log10(vocabulary.total + 0.1 * (vocabulary.distinct + 1)))
-    rare = float(np.log10(vocabulary.rare_total + 0.1 * (vocabulary.rare_distinct + 1)))
     return joined.select(
         *[F.col("row").getField(c).alias(c) for c in kept], "n_tokens",
         (F.col("n_known") + F.col("other_known")).alias("n_known"), F.lit(vocabulary.total).cast("long").alias("train_tokens"),
         (F.col("counts") + F.col("other_counts") - F.col("n_tokens") * whole).alias("base_score"),
-        (F.col("places") + F.col("rare_counts") + F.col("other_counts") - F.col("n_rare") * rare).alias("score"))
+        (F.col("places") + F.col("rare_counts") + F.col("other_counts")).alias("score"))
