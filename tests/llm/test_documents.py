@@ -205,3 +205,9 @@ def test_rare_tokens_depend_on_their_context(spark):
     found = {(r["id"], r["shift"]): r["score"] for r in scoring.score_texts(docs, training).collect()}
     gains = [found[i, 0] - found[i, 7] for i in rare if (i + 7) % 1600 in rare]
     assert len(gains) > 500 and sum(gains) / len(gains) > 0.1
+
+
+def test_weights_learn_from_every_text(spark):
+    for text in ("one", "two", "three"):
+        docs = spark.createDataFrame([(text,)], "text string")
+        assert scoring.train(docs, scoring.Vocabulary.of(scoring.count_tokens(docs))).any()

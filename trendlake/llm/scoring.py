@@ -9,10 +9,10 @@ the tail class from the context too, in steps of 32 choices that start out from
 The tokens of a tail class share its probability by their smoothed counts, so that the
 probabilities of all tokens, an unseen one in each class included, add up to one.
 
-Counts cover every training token. The weights learn from a fixed share of all training
-positions, which grows with the corpus: in each round, tasks update a copy of the weights
-on their positions, and the copies are averaged by table rows, not on one machine. Texts are
-scored in numpy batches; only rare tokens are looked up by a join.
+Counts cover every training token, and the weights learn from every training position once:
+each round takes its own part of the texts, tasks update a copy of the weights on theirs, and
+the copies are averaged by table rows, not on one machine. Texts are scored in numpy batches;
+only rare tokens are looked up by a join.
 """
 
 from __future__ import annotations
@@ -40,8 +40,6 @@ TAIL_TOKENS = 32
 TAIL_RATE = 0.1
 #: Tokens whose counts are sent to every task (12 bytes each); others are joined.
 FREQUENT = 1 << 18
-#: Share of training positions that the weights learn from.
-TRAIN_SHARE = 1 / 16
 ROUNDS = 3
 
 _END_HASH = np.uint64(0x1D8E4E27C47D124F)
@@ -213,14 +211,7 @@ def gradient_updates(weights: np.ndarray, window: np.ndarray, priors: list[np.nd
 def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: int = ROUNDS) -> np.ndarray:
     """Weights of the model: ``CLASS_ROWS`` rows for classes, then ``WORD_ROWS`` for places
     and ``TAIL_ROWS`` for tail classes."""
-    def sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            window, found = _windows(batch["text"], vocabulary)[:2]
-            draw = (found ^ np.arange(len(found)).astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-            chosen = window[draw < np.uint64(int(TRAIN_SHARE * 2**64))]
-            yield pd.DataFrame({"positions": [chosen.tobytes()]})
-
-    positions = stored(docs.select(F.col(text).alias("text")).mapInPandas(sample, "positions binary"), "positions")
+    texts = docs.select(F.col(text).alias("text"))
     weights = np.zeros((CLASS_ROWS + WORD_ROWS + TAIL_ROWS, CLASSES), np.float32)
     priors, slices = vocabulary.tail_priors(), 64
     for k in range(rounds):
@@ -229,8 +220,8 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
         def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             own, n = now.copy(), 0
             for batch in batches:
-                for data in batch["positions"]:
-                    window = np.frombuffer(data, np.int32).reshape(-1, 5)
+                for i in range(0, len(batch), 500):
+                    window = _windows(batch["text"].iloc[i:i + 500], vocabulary)[0]
                     gradient_updates(own, window, priors, rate)
                     n += len(window)
             if n:
@@ -242,7 +233,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
             return pd.DataFrame({"slice": parts["slice"].iloc[:1], "n": [parts["n"].sum()], "weights": [total.tobytes()]})
 
         kind = "slice long, n double, weights binary"
-        copies = positions.mapInPandas(learn, kind)
+        copies = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k).mapInPandas(learn, kind)
         # Summed in two steps, so that no task holds the copies of very many others.
         partial = copies.withColumn("part", F.spark_partition_id() % 32).groupBy("slice", "part").applyInPandas(add, kind)
         summed = partial.groupBy("slice").applyInPandas(add, kind).orderBy("slice").collect()
