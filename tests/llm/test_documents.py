@@ -211,3 +211,11 @@ def test_weights_learn_from_every_text(spark):
     for text in ("one", "two", "three"):
         docs = spark.createDataFrame([(text,)], "text string")
         assert scoring.train(docs, scoring.Vocabulary.of(scoring.count_tokens(docs))).any()
+
+
+def test_links_just_above_the_limit(spark):
+    """184 of 216 shingles are shared, but only 0.789 of the minima agree."""
+    words = [f"w696x{i}" for i in range(204)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:188] + [f"v{i}" for i in range(16)]))],
+                                 "doc_id long, text string")
+    assert {r["component_id"] for r in neardup.near_duplicates(docs).collect()} == {1}

@@ -35,8 +35,8 @@ BANDS, ROWS = 20, 6
 EXTRA = 240
 #: A link needs 100 * intersection >= LIMIT * union.
 LIMIT = 85
-#: Share of equal minima from which a pair is verified: three standard errors below the limit.
-ESTIMATE = 0.794
+#: Share of equal minima from which a pair is verified: four standard errors below the limit.
+ESTIMATE = 0.775
 
 _random = np.random.default_rng(7)
 _FACTORS = _random.integers(1, 2**63, BANDS * ROWS + EXTRA, np.uint64) * np.uint64(2) + np.uint64(1)
