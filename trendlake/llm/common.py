@@ -31,3 +31,26 @@ BROADCAST_IDS = 1_000_000
 def small_side(ids: DataFrame) -> DataFrame:
     """A stored table of ids, marked for broadcast if it has few enough rows."""
     return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
+#: Rows of a group that holds over a thousandth of all rows go to this many tasks.
+SPREAD = 64
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str, spread_by: str,
+                how: str = "inner", most: int = 250_000) -> DataFrame:
+    """``rows`` joined to ``groups``, a stored table with one row per key and, in column
+    ``size``, the number of rows that have it. One group may own most rows.
+
+    Up to ``most`` groups are broadcast. Of more groups, those that own over a thousandth of
+    the rows, so a thousand at most, are found by a broadcast and repeated ``SPREAD`` times;
+    their rows are dealt over the repetitions by a hash of column ``spread_by``."""
+    if groups.count() <= most:
+        return rows.join(F.broadcast(groups), keys, how)
+    hot = F.col(size) > groups.agg(F.sum(size)).first()[0] / 1000
+    marks = groups.where(hot).select(*keys, F.lit(SPREAD).alias("_spread"))
+    dealt = rows.join(F.broadcast(marks), keys, "left").withColumn(
+        "_part", F.pmod(F.xxhash64(spread_by), F.coalesce("_spread", F.lit(1)))).drop("_spread")
+    parts = F.sequence(F.lit(0), F.when(hot, SPREAD - 1).otherwise(0))
+    repeated = groups.withColumn("_part", F.explode(parts).cast("long"))
+    return dealt.join(repeated, [*keys, "_part"], how).drop("_part")

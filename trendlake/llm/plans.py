@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.llm import decontamination, extraction, language, mixing, neardup, quality, scoring, secrets, sharding, spotsigs
+from trendlake.llm import (decontamination, exact_copies, extraction, filter_audit, language, mixing, neardup, quality,
+                           scoring, secrets, sharding, spotsigs, vector_codes)
 from trendlake.llm.common import fold, text_bytes
 from trendlake.session import new_run_dir, read_source
 
@@ -94,3 +95,19 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 10) == 0
     return scoring.score_texts(docs.withColumn("held_out", held_out), docs.where(~held_out))
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five document filters removes from each source, at each step of every order."""
+    return filter_audit.audit(filter_audit.count_failures(
+        read_source(spark, data_dir, "documents"), read_source(spark, data_dir, "labels")))
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with what they lose."""
+    return vector_codes.compress(read_source(spark, data_dir, "embeddings"))
+
+
+def exact_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, which one stays of those whose text is equal but for white space."""
+    return exact_copies.exact_copies(read_source(spark, data_dir, "documents"))
