@@ -52,5 +52,5 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: list[str], size: str,
     dealt = rows.join(F.broadcast(marks), keys, "left").withColumn(
         "_part", F.pmod(F.xxhash64(spread_by), F.coalesce("_spread", F.lit(1)))).drop("_spread")
     parts = F.sequence(F.lit(0), F.when(hot, SPREAD - 1).otherwise(0))
-    repeated = groups.withColumn("_part", F.explode(parts).cast("long"))
+    repeated = groups.withColumn("_part", F.explode(parts.cast("array<bigint>")))
     return dealt.join(repeated, [*keys, "_part"], how).drop("_part")
