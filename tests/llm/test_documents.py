@@ -154,6 +154,11 @@ def test_fingerprints_of_edited_texts(odd, empty):
     assert spotsigs.compare_with_edits(empty).count() == 0
 
 
+def test_fingerprints_of_long_runs_of_common_words(spark):
+    docs = spark.createDataFrame([(1, "is green " + "the " * 200_000 + "apple")], "doc_id long, text string")
+    assert len(docs.select(spotsigs.spot_signatures(F.col("text"))).first()[0]) == 1
+
+
 def test_pipeline_runs_whole(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, sf_dir).columns == [*docs.columns, "shard", "slot"]

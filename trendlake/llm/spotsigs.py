@@ -41,7 +41,7 @@ def spot_signatures(text: Column, chain: int = 2) -> Column:
     an empty or missing text has one, of the empty word."""
     words = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\P{L}+", " ")
     anchor = rf"(?<!\p{{L}})(?:{'|'.join(dict.fromkeys(ANCHORS))})(?!\p{{L}})"
-    link = rf"(?: |{_GAP})+"
+    link = f"[ {_GAP}]+"  # a class: repeated groups use up the stack on long runs
     after = rf"{_GAP}(?= (\p{{L}}+(?:{link}\p{{L}}+){{{chain - 1}}}))"
 
     def chains(words: Column) -> Column:
