@@ -69,7 +69,8 @@ def delivery_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: in
     )
 
 
-def _run(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand what has arrived to ``handle``, batch by batch, and stop."""
     query = (
         stream.writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
@@ -84,7 +85,7 @@ def stream_clean_rows(raw: DataFrame, staging_dir: str, checkpoint: str) -> None
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_staging(clean(batch), staging_dir, only_files=True)
 
-    _run(raw, checkpoint, handle)
+    run_batches(raw, checkpoint, handle)
 
 
 def _merge_stream(raw: DataFrame, result: VersionedTable, checkpoint: str,
@@ -99,7 +100,7 @@ def _merge_stream(raw: DataFrame, result: VersionedTable, checkpoint: str,
         merged = merge(part if previous is None else previous.unionByName(part))
         result.commit(merged, batch_id)
 
-    _run(raw, checkpoint, handle)
+    run_batches(raw, checkpoint, handle)
 
 
 # ------------------------------------------------------------ channel statistics
@@ -250,7 +251,7 @@ def stream_latest_snapshot_upsert(raw: DataFrame, table_dir: str, checkpoint: st
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table_dir))
 
-    _run(raw, checkpoint, handle)
+    run_batches(raw, checkpoint, handle)
 
 
 def snapshot_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -304,7 +305,7 @@ def incremental_landing_ingest(deliveries: DataFrame, staging_dir: str, report_r
         reports.commit(report if previous is None else previous.unionByName(report), batch_id)
         reload_deliveries(batch, staging_dir, load_new=True)
 
-    _run(deliveries, checkpoint, handle)
+    run_batches(deliveries, checkpoint, handle)
 
 
 def staged_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
