@@ -177,7 +177,8 @@ def test_folder_jobs(spark, tmp_path):
     (src / "US.csv").write_text(header + "\nv1,20.01.02,T,2020-02-01T00:00:00Z,5\n")
     (src / "GB.csv").write_text("video_id,title\nv2,T\n")
     (src / "US_category_id.json").write_text('{"items": []}')
-    from trendlake.sources.landing import land_raw, validate_files
+    from trendlake.sources.folders import validate_files
+    from trendlake.sources.landing import land_raw
     assert {r.kind: r.files for r in land_raw(spark, str(src), str(tmp_path / "raw")).collect()} == \
         {"video": 2, "category": 1}
     assert {r.path.rsplit("/", 1)[-1]: r.reason for r in validate_files(spark, str(src)).collect()} == \
