@@ -1,7 +1,7 @@
 """Deal documents into shards that all hold the mixture of the whole table.
 
-Rows are shuffled by a seeded hash and ranked within their source; a row's rank over
-its source's size is its fractional rank. Sorted by that fraction, the sources
+Rows are shuffled by a seeded hash and ranked within their source; a row's rank, less an
+offset of up to one that each source draws, over its source's size is its fractional rank. Sorted by that fraction, the sources
 interleave in proportion, so every cut of the sorted rows into shards of equal
 counts matches the mixture.
 
@@ -45,8 +45,8 @@ def shard(docs: DataFrame, shards: int = 16, seed: int = 29, source: str = "sour
 
     Shard sizes differ by one row at most; in every shard, each source has its share of
     the whole table to within a few rows. Rows without a source count as one source,
-    and texts aren't looked at. Repeated rows are dealt like others, each to its own
-    place. All columns are kept; an input column that has the name of one of the two
+    and texts aren't looked at: rows that repeat, or have equal texts, are dealt like
+    others, each to its own place. All columns are kept; an input column that has the name of one of the two
     added columns is replaced. With fewer rows than shards, some shards stay empty.
     """
     docs = docs.drop(shard_column, slot_column)
@@ -57,7 +57,9 @@ def shard(docs: DataFrame, shards: int = 16, seed: int = 29, source: str = "sour
     drawn = docs.withColumn(
         draw, F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id)), 11) * F.lit(2.0 ** -53))
     in_source = _ranked(drawn, stratum, F.col(draw), [F.col(draw), F.col(doc_id)], ranges, rank, size)
-    spread = in_source.withColumn(place, (F.col(rank) - 0.5) / F.col(size)).drop(rank, size)
+    # Each source starts at its own offset, or all small sources would meet in the middle.
+    offset = F.shiftrightunsigned(F.xxhash64(F.lit(seed + 1), stratum), 11) * F.lit(2.0 ** -53)
+    spread = in_source.withColumn(place, (F.col(rank) - offset) / F.col(size)).drop(rank, size)
     in_all = _ranked(spread, F.lit(0), F.col(place), [F.col(place), F.col(draw), F.col(doc_id)],
                      ranges, rank, size)
     number = f"(`{rank}` - 1)"
