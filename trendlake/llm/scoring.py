@@ -11,7 +11,7 @@ probabilities of all tokens, an unseen one in each class included, add up to one
 
 Counts cover every training token, and the weights learn from every training position once:
 each round takes its own part of the texts, tasks update a copy of the weights on theirs, and
-the copies are averaged by table rows, not on one machine. Texts are scored in numpy batches;
+their changes are averaged by table rows, not on one machine. Texts are scored in numpy batches;
 only rare tokens are looked up by a join.
 """
 
@@ -214,6 +214,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
     texts = docs.select(F.col(text).alias("text"))
     weights = np.zeros((CLASS_ROWS + WORD_ROWS + TAIL_ROWS, CLASSES), np.float32)
     priors, slices = vocabulary.tail_priors(), 64
+    tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
     for k in range(rounds):
         now, rate = weights, 0.3 / (1 + k)
 
@@ -224,22 +225,30 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
                     window = _windows(batch["text"].iloc[i:i + 500], vocabulary)[0]
                     gradient_updates(own, window, priors, rate)
                     n += len(window)
-            if n:
-                yield pd.DataFrame({"slice": range(slices), "n": float(n), "weights": [
-                    (part * np.float32(n)).tobytes() for part in np.split(own, slices)]})
+            if n:  # only rows that changed leave the task
+                rows = [np.flatnonzero((new != old).any(axis=1)) for new, old in zip(np.split(own, slices), np.split(now, slices))]
+                yield pd.DataFrame({"slice": range(slices), "n": float(n), "rows": [r.astype(np.int32).tobytes() for r in rows],
+                                    "changes": [((new[r] - old[r]) * np.float32(n)).tobytes() for r, new, old in
+                                                zip(rows, np.split(own, slices), np.split(now, slices))]})
 
         def add(parts: pd.DataFrame) -> pd.DataFrame:
-            total = sum(np.frombuffer(w, np.float32) for w in parts["weights"])
-            return pd.DataFrame({"slice": parts["slice"].iloc[:1], "n": [parts["n"].sum()], "weights": [total.tobytes()]})
-
-        kind = "slice long, n double, weights binary"
-        copies = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k).mapInPandas(learn, kind)
-        # Summed in two steps, so that no task holds the copies of very many others.
-        partial = copies.withColumn("part", F.spark_partition_id() % 32).groupBy("slice", "part").applyInPandas(add, kind)
-        summed = partial.groupBy("slice").applyInPandas(add, kind).orderBy("slice").collect()
-        if summed:
-            weights = np.concatenate([np.frombuffer(r["weights"], np.float32) / np.float32(r["n"]) for r in summed])
-            weights = weights.reshape(-1, CLASSES)
+            total = np.zeros((len(now) // slices, CLASSES), np.float32)
+            for rows, changes in zip(parts["rows"], parts["changes"]):
+                total[np.frombuffer(rows, np.int32)] += np.frombuffer(changes, np.float32).reshape(-1, CLASSES)
+            changed = np.flatnonzero(total.any(axis=1)).astype(np.int32)
+            return pd.DataFrame({"slice": parts["slice"].iloc[:1], "n": [parts["n"].sum()], "rows": [changed.tobytes()],
+                                 "changes": [total[changed].tobytes()]})
+
+        kind = "slice long, n double, rows binary, changes binary"
+        # Few tasks, each with much text: every task hands on its own changes.
+        own_texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k).coalesce(tasks)
+        # Summed in two steps, so that no task holds the changes of very many others.
+        partial = own_texts.mapInPandas(learn, kind).withColumn("part", F.spark_partition_id() % 32).groupBy(
+            "slice", "part").applyInPandas(add, kind)
+        weights = weights.copy()
+        for row in partial.groupBy("slice").applyInPandas(add, kind).collect():
+            at = row["slice"] * (len(weights) // slices) + np.frombuffer(row["rows"], np.int32)
+            weights[at] += np.frombuffer(row["changes"], np.float32).reshape(-1, CLASSES) / np.float32(row["n"])
     return weights
 
 
