@@ -63,6 +63,10 @@ def test_shards_are_equal_gapless_and_hold_the_mixture(spark, odd, empty):
         own = [r for r in rows if r["shard"] == shard]
         assert sorted(r["slot"] for r in own) == list(range(len(own))) and len(own) in (200, 201)
         assert abs(sum(r["source"] == "hot" for r in own) - 150) <= 2
+    many = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 > 0, "large").otherwise(
+        F.concat(F.lit("s"), "id")).alias("source"))  # thousands of sources with one document each
+    large = sharding.shard(many, 16).where("source = 'large'").groupBy("shard").count().collect()
+    assert len(large) == 16 and all(90 <= r["count"] <= 160 for r in large)
     dealt = sharding.shard(odd, 3)
     assert dealt.columns == [*odd.columns, "shard", "slot"] and dealt.count() == odd.count()
     assert sharding.shard(empty).count() == 0
@@ -123,6 +127,26 @@ def test_main_text():
             "<p>First!</p></div></article><aside>More</aside><footer>End</footer><p")
     assert extraction.main_text(page, tree) == "A & B Onetwo three."
     assert extraction.main_text(None, tree) == extraction.main_text("", tree) == ""
+    long = sentence(70, 20_000)
+    assert extraction.main_text(f"<article><p>{long}</p></article>", tree) == long
+
+
+@pytest.mark.parametrize("page,whole", [
+    ("<html><head><title>Page</title><body><p>{}</p>", True), ("<head><title>Page</title><meta charset=utf-8><p>{}</p>", True),
+    ("<div class='page has-sidebar'><article><p>{}</p></article></div>", True), ("<article class='post comments-open'><p>{}</p></article>", True),
+    ("<div class='layout sidebar'><main><p>{}</p></main></div>", True), ("<div class=sidebar><p>{}</p></div>", False),
+    ("<section class=comments><article><p>{}</p></article></section>", False), ("<div class='site-header'><p>{}</p></div>", False)])
+def test_text_by_layout(page, whole):
+    text = "The river had risen overnight and by morning the lower road was under water, so the school stayed shut."
+    assert extraction.main_text(page.format(text), extraction.train_tree()) == (text if whole else "")
+
+
+def test_links_and_neighbours_tell_blocks_apart():
+    """The same short block is text between paragraphs and furniture between links."""
+    long, link = f"<div>{sentence(71, 40)}</div>", "<div><a href=/x>All the news of the week in one long line</a></div>"
+    tree = extraction.train_tree()
+    assert "It rained." in extraction.main_text(f"{link}{long}<div>It rained.</div>{long}{link}", tree)
+    assert "It rained." not in extraction.main_text(f"{long}{link}<div>It rained.</div>{link}", tree)
 
 
 def test_quality_and_language_on_held_out_rows(spark, sf01_dir, odd, empty):

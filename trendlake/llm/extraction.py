@@ -25,11 +25,13 @@ from pyspark.sql.types import StringType
 from trendlake.llm.page_examples import EXAMPLES
 
 FURNITURE, OUTSIDE, ARTICLE = 0, 1, 2
+#: Furniture by the name of its layout only: an article in it is one all the same.
+LAYOUT = -1
 
 #: Comments, whole elements whose content is never text, and single tags.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|svg|iframe|head|select|textarea|button|object)\b[^>]*>.*?(?:</\1\s*>|$)"
+    r"|<(script|style|noscript|template|svg|iframe|title|select|textarea|button|object)\b[^>]*>.*?(?:</\1\s*>|$)"
     r"""|<(/?[a-z][\w:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?[a-z][\w:-]*)([^>]*)(?:>|$)"""
     r"|<[!?/][^>]*(?:>|$)", re.IGNORECASE | re.DOTALL)
 _INLINE = frozenset(
@@ -41,10 +43,14 @@ _REGIONS = {
 }
 _CONTAINERS = frozenset(_REGIONS) | frozenset("div section ul ol table td li p details figure".split())
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
+#: Names of page furniture, as whole words of a class, id or role. A class may also say that a
+#: page has or lacks some part, or that it is open; that doesn't make it the part.
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disclaimer"
+    r"(?<![a-z])(?<!\bhas-)(?<!\bwith-)(?<!\bno-)(?<!\bwithout-)"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|complementary|contentinfo|cookies?|consent|disclaimer"
     r"|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*"
-    r"|related|replies|reply|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])",
+    r"|related|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget|(?P<talk>comments?|replies|reply))"
+    r"(?![a-z])(?!-(?:open|closed|enabled|disabled|on|off|left|right|active|visible)\b)",
     re.IGNORECASE)
 
 
@@ -68,7 +74,7 @@ def text_blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(t for _, t in parts)).split())
         if text:
             links = sum(len(html.unescape(t).split()) for linked, t in parts if linked)
-            blocks.append(Block(text, text.count(" ") + 1, links, region))
+            blocks.append(Block(text, text.count(" ") + 1, links, max(region, FURNITURE)))
         parts.clear()
 
     for m in _MARKUP.finditer(page):
@@ -101,10 +107,11 @@ def text_blocks(page: str) -> list[Block]:
 
 def _region(tag: str, attributes: str, around: int) -> int:
     names = " ".join(m[1] for m in _NAME.finditer(attributes)) if attributes else ""
-    if names and _FURNITURE_NAME.search(names):
-        return FURNITURE
-    if around == FURNITURE and tag != "main":
-        return FURNITURE
+    named = _FURNITURE_NAME.search(names) if names else None
+    if named:
+        return FURNITURE if named["talk"] or around == FURNITURE else LAYOUT
+    if around == FURNITURE and tag != "main" or around == LAYOUT and tag not in ("main", "article"):
+        return around if _REGIONS.get(tag) != FURNITURE else FURNITURE
     if tag == "header" and around == ARTICLE:
         return ARTICLE  # an article's own header holds its headline
     return _REGIONS.get(tag, around)

@@ -49,4 +49,23 @@ EXAMPLES: list[tuple[str, list[bool]]] = [
         f"</a></footer>",
         [False, True, True, True, True, True, True, False],
     ),
+    (  # no names at all: links and neighbours tell
+        f"<div><a href=/1>Two bridges closed after the storm</a> <a href=/2>Harbour wall to be raised by a metre</a></div>"
+        f"<div><h1>Ferry returns</h1></div><div>{_LONG}</div><div>It rained.</div><div>{_LONG} <a href=/m>Map</a></div>"
+        f"<div>It stopped.</div><div>{_MEDIUM}</div><div><a href=/3>What the river did to the lower town in one night</a>"
+        f"</div><div>Share</div><div><a href=/4>Older stories from the valley and the hills around it</a></div>",
+        [False, True, True, True, True, True, True, False, False, False],
+    ),
+    (
+        f"<div><a href=/s>Subscribe to the paper for less than a loaf of bread a week</a></div><div>Top stories</div><div>"
+        f"<a href=/5>Mayor opens the new market hall beside the old mill</a></div><div>{_MEDIUM}</div><div>Nobody minded."
+        f"</div><div>{_LONG}</div><div><a href=/6>More about the weather in the valley this spring</a></div>"
+        f"<div>Follow us</div><div><a href=/7>Terms</a></div>",
+        [False, False, False, True, True, True, False, False, False],
+    ),
+    (f"<p>{_LONG}</p>", [True]),
+    (f"<h1>Low water</h1><p>{_LONG} {_LONG}</p>", [True, True]),
+    (f"<p>{_LONG} {_MEDIUM}</p><p>{_MEDIUM}</p>", [True, True]),
+    (f"<nav><a href=/>Home</a></nav><article><h1>Night sky</h1><p>{_LONG}</p></article>", [False, True, True]),
+    (f"<nav><a href=/>Home</a></nav><main><h1>A boat</h1><p>{_MEDIUM}</p></main>", [False, True, True]),
 ]
