@@ -8,14 +8,18 @@ the caller names the folders.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trendlake.operators.analytics import channel_statistics
-from trendlake.plans import jobs
+from trendlake.plans import guarded, jobs, star
 from trendlake.plans.common import clean_rows, raw_rows
 from trendlake.schema import CLEAN_SCHEMA, CSV_COLUMNS, RAW_SCHEMA
 from trendlake.session import new_run_dir, read_source
 from trendlake.sources import landing, tables
+from trendlake.sources.categories import category_names
 from trendlake.sources.tables import read_jdbc, read_staging, read_table, write_jdbc, write_staging, \
     write_table
 
@@ -147,3 +151,22 @@ def compact_staging(spark: SparkSession, data_dir: str, root: str | None = None)
     root = root or new_run_dir(spark, "compaction")
     write_staging(clean_rows(spark, data_dir), f"{root}/staging")
     return tables.compact_staging(spark, f"{root}/staging", f"{root}/by_month", CLEAN_SCHEMA)
+
+
+def guarded_drop_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the landed files day by day, holding back days with too many faulty files."""
+    root = root or new_run_dir(spark, "guarded")
+    return guarded.publish_days(landing_files(spark, data_dir), root, jobs.embedded_database())
+
+
+def load_dashboard_star(spark: SparkSession, data_dir: str, root: str | None = None,
+                        second_load: dt.datetime = dt.datetime(2020, 6, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Load the clean rows into a star schema in two runs, split by landing time, and read it."""
+    root = root or new_run_dir(spark, "star")
+    rows = clean_rows(spark, data_dir, "source_file", "loaded_at", "video_id", "trending_date", "channel_title",
+                      "category_id", "views", "likes", "dislikes", "comment_count")
+    names = category_names(read_source(spark, data_dir, "category_docs")).drop("assignable")
+    early = F.col("loaded_at") < F.lit(second_load)
+    star.load_star(rows.where(early), names, root, 0)
+    star.load_star(rows.where(~early), names, root, 1)
+    return star.read_star(spark, root)

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from trendlake.plans import analytics_sql as A
 from trendlake.plans.cleaning_sql import CLEAN_ROWS_SQL
+from trendlake.plans.reports_sql import CATEGORY_NAMES_SQL
 from trendlake.schema import CSV_COLUMNS
 
 LAND_RAW_FILES_SQL = """
@@ -52,3 +53,14 @@ _COUNTS = " UNION ALL ".join(
 )
 
 PUBLISH_ANALYTICS_SQL = f"SELECT table_name, row_count, 'ok' AS status FROM ({_COUNTS})"
+
+# The dashboard star without its surrogate keys, which are free.
+DASHBOARD_STAR_SQL = f"""
+WITH f AS (
+  SELECT substr(source_file, 1, 2) AS region, video_id, trending_date, min(channel_title) AS channel_title,
+         min(category_id) AS category_id, max(views) AS views, max(likes) AS likes, max(dislikes) AS dislikes,
+         max(comment_count) AS comment_count
+  FROM ({CLEAN_ROWS_SQL}) GROUP BY 1, 2, 3)
+SELECT f.region, video_id, trending_date, channel_title, f.category_id, category_title, views, likes, dislikes, comment_count
+FROM f LEFT JOIN ({CATEGORY_NAMES_SQL}) n ON n.region = f.region AND n.category_id = f.category_id
+"""
