@@ -173,13 +173,14 @@ def _steps(weights: np.ndarray, window: np.ndarray, priors: list[np.ndarray]) ->
 
 
 def _log_softmax(weights: np.ndarray, rows: np.ndarray, prior: np.ndarray | None) -> np.ndarray:
-    scores = weights[rows[:, 0]]
+    scores = weights.take(rows[:, 0], axis=0)
     for k in range(1, rows.shape[1]):
-        scores += weights[rows[:, k]]
+        scores += weights.take(rows[:, k], axis=0)
     if prior is not None:
         scores += prior
     scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    return scores
 
 
 def log_probabilities(weights: np.ndarray, window: np.ndarray, priors: list[np.ndarray]) -> np.ndarray:
@@ -203,7 +204,9 @@ def gradient_updates(weights: np.ndarray, window: np.ndarray, priors: list[np.nd
             ordered = flat[order]
             first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
             times = np.diff(np.append(first, len(ordered)))
-            step = np.add.reduceat(error[order // rows.shape[1]], first, axis=0)
+            # Sums over equal rows as differences of running sums, much faster than one by one.
+            step = error.take(order // rows.shape[1], axis=0).cumsum(axis=0).take(first + times - 1, axis=0)
+            step[1:] -= step[:-1].copy()
             pace = rate if prior is None else rate * TAIL_RATE
             table[ordered[first]] += (pace / np.sqrt(times)).astype(np.float32)[:, None] * step
 
