@@ -17,6 +17,7 @@ only rare tokens are looked up by a join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -228,30 +229,31 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
                     window = _windows(batch["text"].iloc[i:i + 500], vocabulary)[0]
                     gradient_updates(own, window, priors, rate)
                     n += len(window)
-            if n:  # only rows that changed leave the task
+            if n:  # only rows that changed leave the task, in half precision
                 rows = [np.flatnonzero((new != old).any(axis=1)) for new, old in zip(np.split(own, slices), np.split(now, slices))]
                 yield pd.DataFrame({"slice": range(slices), "n": float(n), "rows": [r.astype(np.int32).tobytes() for r in rows],
-                                    "changes": [((new[r] - old[r]) * np.float32(n)).tobytes() for r, new, old in
+                                    "changes": [(new[r] - old[r]).astype(np.float16).tobytes() for r, new, old in
                                                 zip(rows, np.split(own, slices), np.split(now, slices))]})
 
         def add(parts: pd.DataFrame) -> pd.DataFrame:
-            total = np.zeros((len(now) // slices, CLASSES), np.float32)
-            for rows, changes in zip(parts["rows"], parts["changes"]):
-                total[np.frombuffer(rows, np.int32)] += np.frombuffer(changes, np.float32).reshape(-1, CLASSES)
-            changed = np.flatnonzero(total.any(axis=1)).astype(np.int32)
-            return pd.DataFrame({"slice": parts["slice"].iloc[:1], "n": [parts["n"].sum()], "rows": [changed.tobytes()],
-                                 "changes": [total[changed].tobytes()]})
+            mean, whole = np.zeros((len(now) // slices, CLASSES), np.float32), parts["n"].sum()
+            for n, rows, changes in zip(parts["n"], parts["rows"], parts["changes"]):
+                mean[np.frombuffer(rows, np.int32)] += np.float32(n / whole) * np.frombuffer(
+                    changes, np.float16).reshape(-1, CLASSES)
+            changed = np.flatnonzero(mean.any(axis=1)).astype(np.int32)
+            return pd.DataFrame({"slice": parts["slice"].iloc[:1], "n": [whole], "rows": [changed.tobytes()],
+                                 "changes": [mean[changed].astype(np.float16).tobytes()]})
 
         kind = "slice long, n double, rows binary, changes binary"
         # Few tasks, each with much text: every task hands on its own changes.
         own_texts = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k).coalesce(tasks)
         # Summed in two steps, so that no task holds the changes of very many others.
-        partial = own_texts.mapInPandas(learn, kind).withColumn("part", F.spark_partition_id() % 32).groupBy(
+        partial = own_texts.mapInPandas(learn, kind).withColumn("part", F.spark_partition_id() % math.isqrt(tasks)).groupBy(
             "slice", "part").applyInPandas(add, kind)
         weights = weights.copy()
         for row in partial.groupBy("slice").applyInPandas(add, kind).collect():
             at = row["slice"] * (len(weights) // slices) + np.frombuffer(row["rows"], np.int32)
-            weights[at] += np.frombuffer(row["changes"], np.float32).reshape(-1, CLASSES) / np.float32(row["n"])
+            weights[at] += np.frombuffer(row["changes"], np.float16).reshape(-1, CLASSES)
     return weights
 
 
