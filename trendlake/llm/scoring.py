@@ -218,6 +218,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
     texts = docs.select(F.col(text).alias("text"))
     weights = np.zeros((CLASS_ROWS + WORD_ROWS + TAIL_ROWS, CLASSES), np.float32)
     priors, slices = vocabulary.tail_priors(), 64
+    slice_rows = len(weights) // slices  # a number, so that summing tasks aren't sent the weights
     tasks = 4 * docs.sparkSession.sparkContext.defaultParallelism
     for k in range(rounds):
         now, rate = weights, 0.3 / (1 + k)
@@ -236,7 +237,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
                                                 zip(rows, np.split(own, slices), np.split(now, slices))]})
 
         def add(parts: pd.DataFrame) -> pd.DataFrame:
-            mean, whole = np.zeros((len(now) // slices, CLASSES), np.float32), parts["n"].sum()
+            mean, whole = np.zeros((slice_rows, CLASSES), np.float32), parts["n"].sum()
             for n, rows, changes in zip(parts["n"], parts["rows"], parts["changes"]):
                 mean[np.frombuffer(rows, np.int32)] += np.float32(n / whole) * np.frombuffer(
                     changes, np.float16).reshape(-1, CLASSES)
@@ -252,7 +253,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", rounds: i
             "slice", "part").applyInPandas(add, kind)
         weights = weights.copy()
         for row in partial.groupBy("slice").applyInPandas(add, kind).collect():
-            at = row["slice"] * (len(weights) // slices) + np.frombuffer(row["rows"], np.int32)
+            at = row["slice"] * slice_rows + np.frombuffer(row["rows"], np.int32)
             weights[at] += np.frombuffer(row["changes"], np.float16).reshape(-1, CLASSES)
     return weights
 
