@@ -54,7 +54,7 @@ def test_stream_clean_rows(spark, landed):
 def test_stream_channel_statistics(spark, landed):
     sf_dir, root = landed
     out = _run_in_rounds(spark, sf_dir, f"{root}/channels", S.stream_channel_statistics)
-    got = S.channel_statistics_view(VersionedTable(out).read(spark))
+    got = S.current_channel_statistics(spark, out)
     assert rows(got) == rows(channel_statistics(clean_rows(spark, sf_dir)))
 
 
@@ -63,12 +63,12 @@ def test_stream_snapshot_top_and_alerts(spark, landed):
     clean = clean_rows(spark, sf_dir)
     out = _run_in_rounds(spark, sf_dir, f"{root}/snap", S.stream_latest_snapshot_upsert)
     want = latest_video_snapshot(clean).drop("title", "channel_title")
-    assert rows(S.snapshot_table(spark, out).select(*want.columns)) == rows(want)
+    assert rows(S.current_snapshot(spark, out).select(*want.columns)) == rows(want)
     out = _run_in_rounds(spark, sf_dir, f"{root}/top", S.stream_top_videos)
-    assert [tuple(r) for r in VersionedTable(out).read(spark).collect()] == \
+    assert [tuple(r) for r in S.current_top_videos(spark, out).collect()] == \
         [tuple(r) for r in top_videos_by_views(clean).collect()]
     out = _run_in_rounds(spark, sf_dir, f"{root}/late", S.stream_late_file_alerts)
-    assert rows(VersionedTable(out).read(spark)) == rows(late_rows_report(clean).select(
+    assert rows(S.current_late_alerts(spark, out)) == rows(late_rows_report(clean).select(
         "source_file", "loaded_at", "late_rows", "max_lag_days"))
 
 
@@ -100,5 +100,26 @@ def test_incremental_ingest_ends_at_the_batch_cleaning(spark, test_data_root, tm
     got = S.staged_rows(spark, staging)
     want = L.clean_landed_files(spark, d, str(tmp_path / "batch"))
     assert rows(got) == rows(want.select(*got.columns))
-    report = VersionedTable(str(tmp_path / "report")).read(spark)
+    report = S.delivery_reports(spark, str(tmp_path / "report"))
     assert report.count() == files.where(F.col("path").endswith(".csv")).count()
+
+
+def test_file_split_over_two_batches_is_refused(spark, sf_dir, tmp_path):
+    raw, landing = raw_rows(spark, sf_dir), str(tmp_path / "landing")
+    name = raw.select("source_file").first()[0]
+    halves = raw.where(F.col("source_file") == name).randomSplit([0.5, 0.5], seed=3)
+    for half in halves:
+        half.coalesce(1).write.mode("append").parquet(landing)
+    with pytest.raises(Exception, match="arrived in parts"):
+        S.stream_clean_rows(S.raw_arrivals(spark, landing, files_per_batch=1), str(tmp_path / "out"), str(tmp_path / "ck"))
+
+
+def test_channel_totals_beyond_64_bits_are_null(spark, sf_dir, tmp_path):
+    """Views are made up for the test: two rows with the largest 64-bit count each."""
+    landing, most = str(tmp_path / "landing"), 2**63 - 1
+    row = raw_rows(spark, sf_dir).where("trending_date rlike '^20.1[0-9].0[1-9]$' and publish_time rlike '^2020.*Z$'").limit(1)
+    both = row.withColumns({"views": F.lit(str(most)), "channel_title": F.lit("c"), "video_id": F.explode(F.array(F.lit("a"), F.lit("b"))), "title": F.lit("t")})
+    both.write.parquet(landing)
+    S.stream_channel_statistics(S.raw_arrivals(spark, landing), str(tmp_path / "out"), str(tmp_path / "ck"))
+    found = S.current_channel_statistics(spark, str(tmp_path / "out")).first()
+    assert (found["total_videos"], found["total_views"], found["avg_views"]) == (2, None, pytest.approx(most))

@@ -17,3 +17,9 @@ def test_trailing_newline_is_another_shape(spark):
 def test_case_fold_expands_and_merges_letters(spark):
     texts = spark.createDataFrame([("Straße", "STRASSE"), ("ΟΔΟΣ", "οδος")], "a string, b string")
     assert texts.where(case_fold(F.col("a")) == case_fold(F.col("b"))).count() == 2
+
+
+def test_case_fold_equals_full_folding(spark):
+    words = ["lıve", "LIVE", "ıI", "STRAẞE", "strasse", "İstanbul", "ΟΔΟΣ Σ", "ﬁn", "ŉ", "K", "ſ", "", "ı", None]
+    rows = spark.createDataFrame([(w,) for w in words], "w string").select("w", case_fold(F.col("w")).alias("f")).collect()
+    assert [r["f"] for r in rows] == [None if w is None else w.casefold() for w in words]

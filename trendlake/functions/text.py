@@ -56,10 +56,16 @@ def flag_set(col: Column) -> Column:
 
 
 def case_fold(col: Column) -> Column:
-    """Approximate full Unicode case folding: upper-casing first expands forms such
-    as 'ß' to 'SS' and merges final sigma, lower-casing then gives the folded form."""
-    # The empty text keeps the optimizer from reducing lower(upper(x)) to lower(x).
-    return F.lower(F.concat(F.upper(col), F.lit("")))
+    """Full Unicode case folding. Upper-casing expands forms such as 'ß' to 'SS' and merges
+    variants of a letter; lower-casing then gives the folded form. Capital sharp s and final
+    sigma need a step of their own, and dotless i, which folds to itself, is left out."""
+    def fold(text: Column) -> Column:
+        # The empty text keeps the optimizer from reducing lower(upper(x)) to lower(x).
+        lower = F.lower(F.concat(F.upper(F.replace(text, F.lit("ẞ"), F.lit("ss"))), F.lit("")))
+        return F.translate(lower, "ς", "σ")
+
+    around_dotless = F.array_join(F.transform(F.split(col, "ı"), fold), "ı")
+    return F.when(F.contains(col, F.lit("ı")), around_dotless).otherwise(fold(col))
 
 
 def words(col: Column) -> Column:

@@ -10,18 +10,18 @@ every micro-batch cleans its own files with the batch cleaning code, then:
 
 * staging gets the batch's files by replacing exactly their partitions, which
   a rerun of the batch rewrites identically;
-* each result table merges the batch into its previous version
-  (``trendlake.streaming.state``), using only mergeable partial results:
-  counts and sums, distinct keys, latest-day picks, and bounded top-k lists;
-* the keyed snapshot table is upserted in place, bucket by bucket, with a
-  merge that is idempotent by construction.
+* each result table gets the batch's partial result only, and partial results
+  are merged when the table is read (``trendlake.streaming.state``): counts and
+  sums, distinct keys, latest-day picks, and bounded top-k lists.
+
+A source file that arrives in parts, over several micro-batches, would be cleaned
+wrongly, so the jobs stop with an error when they meet one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +32,9 @@ from trendlake.operators.cleaning import clean
 from trendlake.operators.quality import late_rows_report
 from trendlake.plans.jobs import reload_deliveries
 from trendlake.schema import CLEAN_SCHEMA, RAW_SCHEMA
-from trendlake.session import checkpoint_root
 from trendlake.sources.landing import validate_raw_files
 from trendlake.sources.tables import read_staging, write_staging
-from trendlake.streaming.state import VersionedTable
+from trendlake.streaming.state import PartialTable
 
 # Files count as new however old they are; Spark would skip those a week older than the newest.
 MAX_FILE_AGE = "36500d"
@@ -80,39 +79,48 @@ def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
     query.awaitTermination()
 
 
+def run_whole_files(raw: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """``run_batches`` over raw rows; fails if a source file, as landed at one time, is in more
+    than one micro-batch. The files of each batch are noted in the checkpoint folder."""
+    noted = PartialTable(f"{checkpoint.rstrip('/')}/source-files", lambda files: files)
+
+    def checked(batch: DataFrame, batch_id: int) -> None:
+        noted.add(batch.select("source_file", "loaded_at").distinct(), batch_id)
+        earlier = noted.read(batch.sparkSession, batch_id - 1)
+        again = noted.part(batch.sparkSession, batch_id).join(earlier, ["source_file", "loaded_at"], "left_semi").first()
+        if again:
+            raise ValueError(f"{again['source_file']} arrived in parts; source files must land whole")
+        handle(batch, batch_id)
+
+    run_batches(raw, checkpoint, checked)
+
+
 def stream_clean_rows(raw: DataFrame, staging_dir: str, checkpoint: str) -> None:
     """Clean arriving files into staging, one partition per source file."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_staging(clean(batch), staging_dir, only_files=True)
 
-    run_batches(raw, checkpoint, handle)
+    run_whole_files(raw, checkpoint, handle)
 
 
-def _merge_stream(raw: DataFrame, result: VersionedTable, checkpoint: str,
-                  delta: Callable[[DataFrame], DataFrame],
-                  merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Fold every micro-batch into ``result``: ``delta`` turns the batch's raw rows
-    into partial rows, ``merge`` combines previous and new partial rows."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = delta(batch)
-        previous = result.read(spark, batch_id)
-        merged = merge(part if previous is None else previous.unionByName(part))
-        result.commit(merged, batch_id)
-
-    run_batches(raw, checkpoint, handle)
+def _add_partials(raw: DataFrame, result: PartialTable, checkpoint: str,
+                  partials: Callable[[DataFrame], DataFrame]) -> None:
+    """Add what ``partials`` makes of each micro-batch's raw rows to ``result``."""
+    run_whole_files(raw, checkpoint, lambda batch, batch_id: result.add(partials(batch), batch_id))
 
 
 # ------------------------------------------------------------ channel statistics
 
 
 def _channel_partials(raw: DataFrame) -> DataFrame:
-    rows = clean(raw)
-    return rows.groupBy("channel_title").agg(
+    def total(counter: str) -> F.Column:
+        return F.sum(F.col(counter).cast("decimal(20,0)"))  # totals may exceed 64 bits
+
+    return clean(raw).groupBy("channel_title").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.sum("views").alias("views_sum"), F.count("views").alias("views_n"),
-        F.sum("likes").alias("likes_sum"), F.count("likes").alias("likes_n"),
-        F.sum("comment_count").alias("comments_sum"), F.count("comment_count").alias("comments_n"),
+        total("views").alias("views_sum"), F.count("views").alias("views_n"),
+        total("likes").alias("likes_sum"), F.count("likes").alias("likes_n"),
+        total("comment_count").alias("comments_sum"), F.count("comment_count").alias("comments_n"),
     )
 
 
@@ -125,19 +133,19 @@ def _channel_merge(parts: DataFrame) -> DataFrame:
 
 def stream_channel_statistics(raw: DataFrame, result_root: str, checkpoint: str) -> None:
     """Keep per-channel row counts and view, like and comment sums current."""
-    _merge_stream(raw, VersionedTable(result_root), checkpoint, _channel_partials, _channel_merge)
+    _add_partials(raw, PartialTable(result_root, _channel_merge), checkpoint, _channel_partials)
 
 
-def channel_statistics_view(partials: DataFrame) -> DataFrame:
-    """Channel statistics from the merged partial sums."""
+def current_channel_statistics(spark: SparkSession, result_root: str) -> DataFrame:
+    """Channel statistics of all files so far. A total beyond 64 bits is null."""
     def avg(s: str, n: str) -> F.Column:
-        return F.when(F.col(n) > 0, F.col(s) / F.col(n))
+        return F.when(F.col(n) > 0, F.col(s).cast("double") / F.col(n))
 
-    return partials.select(
+    return PartialTable(result_root, _channel_merge).read(spark).select(
         "channel_title",
         F.col("rows").alias("total_videos"),
         avg("views_sum", "views_n").alias("avg_views"),
-        F.when(F.col("views_n") > 0, F.col("views_sum")).alias("total_views"),
+        F.col("views_sum").try_cast("bigint").alias("total_views"),
         avg("likes_sum", "likes_n").alias("avg_likes"),
         avg("comments_sum", "comments_n").alias("avg_comments"),
     )
@@ -167,7 +175,12 @@ def _landing_merge(parts: DataFrame) -> DataFrame:
 
 def stream_landing_counts_by_day(raw: DataFrame, result_root: str, checkpoint: str) -> None:
     """Keep raw and clean row counts per landing day and region current."""
-    _merge_stream(raw, VersionedTable(result_root), checkpoint, _landing_partials, _landing_merge)
+    _add_partials(raw, PartialTable(result_root, _landing_merge), checkpoint, _landing_partials)
+
+
+def current_landing_counts(spark: SparkSession, result_root: str) -> DataFrame:
+    """Raw and clean rows per landing day and region of all files so far."""
+    return PartialTable(result_root, _landing_merge).read(spark)
 
 
 # -------------------------------------------------------- trending day counts
@@ -186,12 +199,12 @@ def stream_trending_day_counts(raw: DataFrame, result_root: str, checkpoint: str
     """Keep clean rows and distinct videos per trending day and region current.
     Rows reported long after their day update that day; nothing is dropped for
     lateness, because the state is keyed by day rather than windowed."""
-    _merge_stream(raw, VersionedTable(result_root), checkpoint, _day_partials, _day_merge)
+    _add_partials(raw, PartialTable(result_root, _day_merge), checkpoint, _day_partials)
 
 
-def trending_day_counts_view(partials: DataFrame) -> DataFrame:
-    """Rows and distinct videos per (trending_date, region) from the merged keys."""
-    return partials.groupBy("trending_date", "region").agg(
+def current_day_counts(spark: SparkSession, result_root: str) -> DataFrame:
+    """Rows and distinct videos per (trending_date, region) of all files so far."""
+    return PartialTable(result_root, _day_merge).read(spark).groupBy("trending_date", "region").agg(
         F.sum("rows").alias("row_count"), F.count(F.lit(1)).alias("videos")
     )
 
@@ -218,60 +231,35 @@ def _snapshot_partials(raw: DataFrame) -> DataFrame:
     return _snapshot_pick(rows)
 
 
-def stream_latest_snapshot_upsert(raw: DataFrame, table_dir: str, checkpoint: str,
-                                  buckets: int = 32) -> None:
+def stream_latest_snapshot_upsert(raw: DataFrame, result_root: str, checkpoint: str) -> None:
     """Upsert each video's latest counters per region into a keyed table as files
-    land. The table is partitioned by a hash bucket of the key; every micro-batch
-    merges its rows into the buckets it touches and rewrites only those. A row
-    for an older day never replaces newer state, and rows of the same day keep
-    the greatest value of each counter, so the merge is idempotent: a rerun batch
-    or a repeated file leaves the table as it was."""
-    def bucket_of(df: DataFrame) -> DataFrame:
-        return df.withColumn(
-            "bucket", F.pmod(F.xxhash64("region", "video_id"), F.lit(buckets)).cast("int")
-        )
+    land. A row for an older day never replaces newer state, and rows of the same day
+    keep the greatest value of each counter, so a rerun batch or a repeated file leaves
+    the table as it was. What earlier batches wrote is never overwritten."""
+    _add_partials(raw, PartialTable(result_root, _snapshot_pick), checkpoint, _snapshot_partials)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        part = bucket_of(_snapshot_partials(batch))
-        try:
-            current = spark.read.parquet(table_dir)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            current = None
-        if current is not None:
-            touched = part.select("bucket").distinct()
-            part = part.unionByName(current.join(touched, "bucket", "left_semi"))
-        merged = bucket_of(_snapshot_pick(part.drop("bucket")))
-        # The merged buckets are read from the table they replace, so the lineage
-        # is cut before the write.
-        checkpoint_root(spark)
-        merged = merged.checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table_dir))
-
-    run_batches(raw, checkpoint, handle)
-
-
-def snapshot_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The keyed snapshot table without its bucket column."""
-    return spark.read.parquet(table_dir).drop("bucket")
+
+def current_snapshot(spark: SparkSession, result_root: str) -> DataFrame:
+    """Each video's latest counters per region, of all files so far."""
+    return PartialTable(result_root, _snapshot_pick).read(spark)
 
 
 # ----------------------------------------------------------------- top videos
 
 
-def _top_partials(raw: DataFrame) -> DataFrame:
-    return top_videos_by_views(clean(raw))
+def stream_top_videos(raw: DataFrame, result_root: str, checkpoint: str, n: int = 1000) -> None:
+    """Keep the n videos with the most views current: only the top n of a batch can be
+    among the top n of all."""
+    _add_partials(raw, _top_videos(result_root, n), checkpoint, lambda rows: top_videos_by_views(clean(rows), n))
 
 
-def stream_top_videos(raw: DataFrame, result_root: str, checkpoint: str, n: int = 1000) -> None:
-    """Keep the top-videos-by-views table current: the top n of the previous
-    table and the new rows, with the batch table's total tie order."""
-    _merge_stream(raw, VersionedTable(result_root), checkpoint,
-                  lambda r: top_videos_by_views(clean(r), n),
-                  lambda parts: top_videos_by_views(parts, n))
+def _top_videos(result_root: str, n: int) -> PartialTable:
+    return PartialTable(result_root, lambda parts: top_videos_by_views(parts, n))
+
+
+def current_top_videos(spark: SparkSession, result_root: str, n: int = 1000) -> DataFrame:
+    """The top n of all files so far, in the order of the batch table."""
+    return _top_videos(result_root, n).read(spark)
 
 
 # ---------------------------------------------------------------- late alerts
@@ -285,7 +273,12 @@ def stream_late_file_alerts(raw: DataFrame, result_root: str, checkpoint: str) -
             "source_file", "loaded_at", "late_rows", "max_lag_days"
         )
 
-    _merge_stream(raw, VersionedTable(result_root), checkpoint, delta, lambda parts: parts)
+    _add_partials(raw, PartialTable(result_root, lambda alerts: alerts), checkpoint, delta)
+
+
+def current_late_alerts(spark: SparkSession, result_root: str) -> DataFrame:
+    """All alerts so far."""
+    return PartialTable(result_root, lambda alerts: alerts).read(spark)
 
 
 # ------------------------------------------------------- incremental ingest
@@ -296,18 +289,20 @@ def incremental_landing_ingest(deliveries: DataFrame, staging_dir: str, report_r
     """Validate and stage landing-drop deliveries as they arrive. Each delivery is
     reported once; a file name's staged rows are replaced when a newer delivery
     of it arrives, and never by an older one."""
-    reports = VersionedTable(report_root)
+    reports = PartialTable(report_root, lambda rows: rows)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        report = validate_raw_files(batch)
-        previous = reports.read(spark, batch_id)
-        reports.commit(report if previous is None else previous.unionByName(report), batch_id)
+        reports.add(validate_raw_files(batch), batch_id)
         reload_deliveries(batch, staging_dir, load_new=True)
 
     run_batches(deliveries, checkpoint, handle)
 
 
+def delivery_reports(spark: SparkSession, report_root: str) -> DataFrame:
+    """The report of every delivery so far."""
+    return PartialTable(report_root, lambda rows: rows).read(spark)
+
+
 def staged_rows(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Staging as the batch analytics read it."""
     return read_staging(spark, staging_dir, CLEAN_SCHEMA)
