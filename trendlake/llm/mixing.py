@@ -14,13 +14,15 @@ documents cross the network once, in the final shuffle.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlake.llm.common import free_name, text_bytes
 from trendlake.session import stored
 
-#: Rate tables up to this many sources (about 300 bytes each) are broadcast.
+#: Up to this many sources (a name and a rate each) are broadcast.
 BROADCAST_SOURCES = 20_000
 
 
@@ -32,19 +34,29 @@ def tempered_weights(docs: DataFrame, alpha: float = 0.5, source: str = "source"
     return docs.groupBy(F.col(source).alias("source")).agg(F.pow(size, F.lit(alpha)).alias("weight"))
 
 
-def poisson_cdf(rate: Column) -> Column:
-    """The cumulative probabilities of 0, 1, 2, ... under a Poisson distribution, up to
-    ten standard deviations past the mean. Summed from logarithms, so that a high rate
+def poisson_draw(rate: Column, draw: Column) -> Column:
+    """The Poisson number with mean ``rate`` at the cumulative probability ``draw``.
+
+    Probabilities are summed over ten standard deviations on either side of the mean, so the
+    work grows with the square root of the rate. Sums run on logarithms, so that a high rate
     doesn't underflow."""
-    last = (rate + 10 * F.sqrt(rate) + 20).cast("int")
-    start = F.struct(F.array(F.exp(-rate)).alias("cdf"), (-rate).alias("log_p"))
+    spread = 10 * F.sqrt(rate) + 20
+    # Below ten, start from zero: the series for the factorial's logarithm needs larger numbers.
+    low = F.floor(rate - spread)
+    first = F.when(low < 10, F.lit(0)).otherwise(low).cast("int")
+    x = first.cast("double") + 1
+    log_factorial = F.when(first == 0, F.lit(0.0)).otherwise(
+        (x - 0.5) * F.log(x) - x + 0.5 * math.log(2 * math.pi) + 1 / (12 * x) - 1 / (360 * x * x * x))
+    start = F.struct((first * F.log(rate) - rate - log_factorial).alias("log_p"), F.lit(0.0).alias("total"),
+                     first.alias("drawn"))
 
     def step(acc: Column, k: Column) -> Column:
-        log_p = acc["log_p"] + F.log(rate) - F.log(k.cast("double"))
-        total = F.element_at(acc["cdf"], -1) + F.exp(log_p)
-        return F.struct(F.concat(acc["cdf"], F.array(total)).alias("cdf"), log_p.alias("log_p"))
+        total = acc["total"] + F.exp(acc["log_p"])
+        return F.struct(
+            (acc["log_p"] + F.log(rate) - F.log(k.cast("double") + 1)).alias("log_p"), total.alias("total"),
+            F.when(total <= draw, k + 1).otherwise(acc["drawn"]).alias("drawn"))
 
-    return F.aggregate(F.sequence(F.lit(1), last), start, step)["cdf"]
+    return F.aggregate(F.sequence(first, (rate + spread).cast("int")), start, step)["drawn"]
 
 
 def repetition_rates(docs: DataFrame, weights: DataFrame, size_ratio: float = 1.0,
@@ -75,14 +87,13 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, size_ratio: float = 1
     if weights is None:
         weights = tempered_weights(docs, source=source, text=text)
     rates = repetition_rates(docs, weights, size_ratio, source, text)
-    key, cdf, number, order = (free_name(docs, n) for n in ("_mix_source", "_mix_cdf", "_mix_copy", "_mix_order"))
-    table = rates.select(F.col("source").alias(key), poisson_cdf(F.col("rate")).alias(cdf))
+    key, rate, number, order = (free_name(docs, n) for n in ("_mix_source", "_mix_rate", "_mix_copy", "_mix_order"))
+    table = rates.select(F.col("source").alias(key), F.col("rate").alias(rate))
     if rates.count() <= BROADCAST_SOURCES:
         table = F.broadcast(table)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(doc_id), F.col(text)), 11) * F.lit(2.0 ** -53)
-    copies = F.size(F.filter(F.col(cdf), lambda p: p <= draw))
     joined = docs.join(table, F.col(source).eqNullSafe(F.col(key)))
-    repeated = joined.withColumn(number, copies).where(F.col(number) > 0).withColumn(
+    repeated = joined.withColumn(number, poisson_draw(F.col(rate), draw)).where(F.col(number) > 0).withColumn(
         number, F.explode(F.sequence(F.lit(1), F.col(number))))
     shuffled = (
         repeated.withColumn(order, F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.col(number)))
