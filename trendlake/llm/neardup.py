@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from trendlake.llm.common import small_side
+from trendlake.llm.common import free_name, join_groups, small_side
 from trendlake.operators.components import connected_components
 from trendlake.session import stored
 
@@ -167,8 +167,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     texts = docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text"))
     signed = stored(texts.select("node", _signatures(F.col("text")).alias("s")).select("node", "s.*"), "signatures")
     usable = signed.where("n > 0 and node is not null")
-    classes = usable.groupBy("digest").agg(F.min("node").alias("first"))
-    members = stored(usable.select("node", "digest").join(classes, "digest").select("node", "first"), "equal-sets")
+    classes = stored(usable.groupBy("digest").agg(F.min("node").alias("first"), F.count("*").alias("copies")), "classes")
+    members = stored(join_groups(usable.select("node", "digest"), classes, ["digest"], "copies", "node")
+                     .select("node", "first"), "equal-sets")
     signatures = stored(
         signed.join(members.where("node = first").select("node").distinct(), "node", "left_semi")
         .where("n > 0").select("node", "n", "minima").dropDuplicates(["node", "minima"]), "class-signatures")
@@ -191,6 +192,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 def one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without those that nearly repeat one with a smaller id, with the
     columns they came with. Rows without an id all stay, as do repeated rows of a kept id."""
+    repeats = free_name(docs, "_repeats")
     extra = stored(near_duplicates(docs, doc_id, text).where(F.col(doc_id) != F.col("component_id"))
-                   .select(F.col(doc_id).alias("_repeats")).distinct(), "repeats")
-    return docs.join(small_side(extra), F.col(doc_id) == F.col("_repeats"), "left_anti")
+                   .select(F.col(doc_id).alias(repeats)).distinct(), "repeats")
+    return docs.join(small_side(extra), F.col(doc_id) == F.col(repeats), "left_anti")
