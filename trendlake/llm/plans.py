@@ -53,10 +53,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document: counts and digest of the three basic kinds, and all spans."""
+def document_secrets(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in every document: counts and digest of the three basic kinds, and all spans.
+    A ``ledger`` folder that earlier runs used spares scanning the texts they scanned."""
     docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
-    found = secrets.find_secrets(docs, new_run_dir(spark, "secret-ledger"))
+    found = secrets.find_secrets(docs, ledger or new_run_dir(spark, "secret-ledger"))
     basic = ("assign", "access", "hex")
 
     def of_kinds(*kinds: str):

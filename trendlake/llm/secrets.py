@@ -20,6 +20,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.llm.common import join_groups
+from trendlake.session import stored
+
 #: Rule: its version, its pattern, the group that has the secret, and that group's least length.
 #: A change to a pattern or a length needs a new version.
 RULES: dict[str, tuple[int, re.Pattern[str], int, int]] = {
@@ -33,6 +36,9 @@ RULES: dict[str, tuple[int, re.Pattern[str], int, int]] = {
     "web_token": (1, re.compile(r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+", re.ASCII), 0, 0),
 }
 
+#: Up to this many findings (about 30 bytes each) are broadcast to the documents.
+BROADCAST_FINDINGS = 1_000_000
+
 _FOUND = "array<struct<rule string, start long, end long>>"
 _LEDGER = f"blob binary, checks array<string>, found {_FOUND}"
 
@@ -114,7 +120,12 @@ def find_secrets(docs: DataFrame, ledger: str, rules: dict = RULES, doc_id: str
                 f["start"].alias("start"), F.array_position(order, f["rule"]).alias("place"), f["end"].alias("end")))),
             lambda f: F.struct(F.element_at(order, f["place"].cast("int")).alias("rule"), f["start"], f["end"]),
         ).alias("found"))
-    versions = docs.select(
-        F.col(doc_id), F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("blob"))
-    return versions.join(by_blob, "blob", "left").select(
-        doc_id, F.coalesce("found", F.array().cast(_FOUND)).alias("found"))
+    versions = stored(docs.select(
+        F.col(doc_id).alias("id"), F.unhex(F.sha2(F.coalesce(F.col(text), F.lit("")), 256)).alias("blob")), "versions")
+    # One text may belong to most documents, so its rows are spread over several tasks.
+    copies = versions.groupBy("blob").agg(F.count("*").alias("copies"))
+    groups = stored(by_blob.join(copies, "blob"), "findings")
+    findings = groups.agg(F.sum(F.size("found"))).first()[0] or 0
+    most = 250_000 if findings <= BROADCAST_FINDINGS else 0
+    return join_groups(versions, groups, ["blob"], "copies", "id", how="left", most=most).select(
+        F.col("id").alias(doc_id), F.coalesce("found", F.array().cast(_FOUND)).alias("found"))
