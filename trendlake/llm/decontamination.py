@@ -17,6 +17,7 @@ space make no difference.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,9 @@ PIECE, STEP = 100, 50
 #: Characters of benchmark text in one block; its index takes about 25 bytes for each.
 BLOCK_CHARS = 2_000_000
 
+#: Pairs of equal q-grams that are counted at once; a repetitive text has very many.
+COUNTED_PAIRS = 1_000_000
+
 _FILTER_BITS = 22
 _STEP = np.uint32(0x9E3779B1)
 _folded: np.ndarray | None = None
@@ -124,7 +128,22 @@ class ItemIndex:
         found = np.minimum(np.searchsorted(self.hashes, hashes[at]), len(self.hashes) - 1)
         hit = self.hashes[found] == hashes[at]
         at, found = at[hit], found[hit]
-        # All (document place, item, item place) with equal q-grams.
+        # Pairs are counted a part of the text at a time, then the parts' counts are added up.
+        part_of = np.cumsum(self.count[found]) // COUNTED_PAIRS
+        cuts = [0, *(np.flatnonzero(np.diff(part_of)) + 1), len(at)]
+        counted = [self._count_bands(at[a:b], found[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
+        if not counted:
+            return []
+        keys, counts = counted[0]
+        if len(counted) > 1:
+            keys, same = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+            counts = np.bincount(same, np.concatenate([c for _, c in counted]))
+        keys = keys[counts >= self.needed[keys >> 32]]
+        return self._passages([(int(k >> 32), int(k & 0xFFFFFFFF) - (1 << 31)) for k in keys], codes, places)
+
+    def _count_bands(self, at: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bands of diagonals (part number in the upper half, band in the lower) with the number
+        of q-grams they share; ``found`` has the index entry of the q-gram at each place."""
         times = self.count[found]
         entry = np.repeat(self.first[found] - np.cumsum(times) + times, times) + np.arange(times.sum())
         item, place = self.item[entry], self.place[entry]
@@ -139,18 +158,27 @@ class ItemIndex:
         band = np.concatenate(diagonals) // (self.budget[part] + 1)
         # A band spans two widths, so that diagonals up to one width apart share one.
         key = (np.concatenate([part, part]).astype(np.int64) << 32) + np.concatenate([band, band - 1]) + (1 << 31)
-        keys, counts = np.unique(key, return_counts=True)
-        keys = keys[counts >= self.needed[keys >> 32]]
-        regions = [(int(k >> 32), int(k & 0xFFFFFFFF) - (1 << 31)) for k in keys]
+        return np.unique(key, return_counts=True)
+
+    def _passages(self, regions: list[tuple[int, int]], codes: np.ndarray, places: np.ndarray) -> list[tuple]:
+        """The passages in the regions (part, band), which come in order."""
         chosen: dict[int, list[tuple[int, int, int]]] = {}
-        passages = [(p[0], i, *p[1:]) for i, b in regions if i < len(self.codes) and (p := self._align(i, b, codes))]
+        passages, unedited = [], (-1, 0)
+        for i, b in regions:
+            # Whatever begins inside an unedited passage of the item overlaps it.
+            if i >= len(self.codes) or (i == unedited[0] and (b + 2) * (int(self.budget[i]) + 1) <= unedited[1]):
+                continue
+            if p := self._align(i, b, codes):
+                passages.append((p[0], i, *p[1:]))
+                if p[0] == 0 and (i != unedited[0] or p[1] >= unedited[1]):
+                    unedited = (i, p[2])
         for edits, i, start, end in sorted(passages):
             _add(chosen.setdefault(i, []), start, end, edits)
         pieces: dict[int, dict[int, list[tuple[int, int, int]]]] = {}
         for part, b in regions:
             i = int(self.owner[part])
             middle = b * (int(self.budget[part]) + 1) + PIECE // 2
-            if part < len(self.codes) or any(s <= middle < e for s, e, _ in chosen.get(i, ())):
+            if part < len(self.codes) or _inside(chosen.get(i, []), middle):
                 continue
             if p := self._align(part, b, codes):
                 _add(pieces.setdefault(i, {}).setdefault(int(self.offset[part]), []), p[1], p[2], p[0])
@@ -196,9 +224,16 @@ class ItemIndex:
 
 
 def _add(spans: list[tuple[int, int, int]], start: int, end: int, edits: int) -> None:
-    """Add a passage unless it overlaps one that is there."""
-    if all(end <= s or start >= e for s, e, _ in spans):
-        spans.append((start, end, edits))
+    """Add a passage to others, which are in order, unless it overlaps one of them."""
+    at = bisect_left(spans, (start,))
+    if (at == 0 or spans[at - 1][1] <= start) and (at == len(spans) or end <= spans[at][0]):
+        spans.insert(at, (start, end, edits))
+
+
+def _inside(spans: list[tuple[int, int, int]], place: int) -> bool:
+    """Whether one of the passages, which are in order, holds the place."""
+    at = bisect_right(spans, place, key=lambda s: s[0])
+    return at > 0 and place < spans[at - 1][1]
 
 
 def _place(item: np.ndarray, text: np.ndarray) -> int | None:
