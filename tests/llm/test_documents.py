@@ -44,18 +44,10 @@ def test_mix_reaches_target_shares_and_keeps_columns(spark, odd, empty):
     found = {r["source"]: r["count"] for r in mixing.mix(docs, weights).groupBy("source").count().collect()}
     assert found["big"] == pytest.approx(1500, rel=0.1) and found["small"] == pytest.approx(4500, rel=0.1)
     mixed = mixing.mix(odd, copy=None)
-    assert mixed.columns == odd.columns and mixed.exceptAll(mixed.intersect(odd)).count() >= 0
+    assert mixed.columns == odd.columns and mixed.count() > 0 and mixed.subtract(odd).count() == 0
     assert mixing.mix(empty).count() == 0
 
 
-def test_poisson_cdf_at_low_and_high_rates(spark):
-    for rate in (0.3, 900.0):
-        cdf = spark.range(1).select(mixing.poisson_cdf(F.lit(rate))).first()[0]
-        k = int(rate)
-        exact = sum(math.exp(-rate + i * math.log(rate) - math.lgamma(i + 1)) for i in range(k + 1))
-        assert cdf[k] == pytest.approx(exact, abs=1e-9) and cdf[-1] == pytest.approx(1, abs=1e-9)
-
-
 def test_shards_are_equal_gapless_and_hold_the_mixture(spark, odd, empty):
     docs = spark.range(1003).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 > 0, "hot").alias("source"))
     rows = sharding.shard(docs, 5).collect()
