@@ -10,7 +10,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from trendlake.llm import decontamination, mixing, neardup, scoring, secrets, spotsigs
+from trendlake.llm import decontamination, mixing, neardup, scoring, secrets, spot_groups, spotsigs
 
 DOCS = "doc_id long, text string"
 
@@ -139,6 +139,40 @@ def test_fingerprints_of_every_document(spark):
         assert r["near_next"] == pytest.approx(alike(signatures(text), signatures(after)))
 
 
+def grouped(texts, at_least):
+    """The smallest id that each text reaches over links between any two texts."""
+    sets = {i: signatures(t) if re.search(r"[^\W\d_]", t or "") else set() for i, t in texts.items()}
+    group = {i: i for i in texts}
+    for a in sets:
+        for b in sets:
+            if a < b and sets[a] and len(sets[a] & sets[b]) >= at_least * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    return group
+
+
+@pytest.mark.parametrize("at_least", [0.8, 0.5])
+def test_groups_of_like_fingerprints(spark, at_least):
+    rng = random.Random(12)
+    words = [f"{a}{b}" for a in ("riv", "ston", "lam", "fisch", "gre") for b in ("er", "es", "ps", "en", "und", "ik")]
+    texts = {}
+    for i in range(60):
+        # One text and edits of it, each of the last, so that chains arise.
+        text = [w for _ in range(rng.choice([1, 4, 12, 40])) for w in ("the", rng.choice(words), rng.choice(words))]
+        for k in range(rng.choice([1, 2, 5])):
+            texts[10 * i + k] = " ".join(text)
+            text[rng.randrange(len(text))] = rng.choice(words)
+    original = "the " + " the ".join(f"{a} {b}" for a in words[:8] for b in words[8:13])
+    texts |= {1000 + k: original.replace(words[k % 8], words[20 + k % 5], 1 + k % 3) for k in range(120)}
+    texts |= {2000: None, 2001: "", 2002: "12 - 3", 2003: "12 - 3", 2004: "the of", 2005: "The of", 2006: "river"}
+    docs = spark.createDataFrame([*texts.items(), (None, original), (0, texts[0])], DOCS)
+    found = spot_groups.alike_groups(docs, at_least).collect()
+    expected = grouped(texts, at_least)
+    assert len(found) == len(texts) and len(set(expected.values())) < len(texts) - 100
+    assert {r["doc_id"]: r["group_id"] for r in found} == expected
+    assert spot_groups.alike_groups(docs.limit(0)).count() == 0
+
+
 def test_count_scores_of_every_document(spark):
     rng = random.Random(9)
     texts = {i: " ".join(rng.choices(["One", "one", "two", "x y", "É", "é", "rare%d" % i], k=rng.randrange(12))) for i in range(60)}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.llm import (decontamination, exact_copies, extraction, filter_audit, language, mixing, neardup, quality,
-                           scoring, secrets, sharding, spotsigs, vector_codes)
+                           scoring, secrets, sharding, spot_groups, spotsigs, vector_codes)
 from trendlake.llm.common import fold, text_bytes
 from trendlake.session import new_run_dir, read_source
 
@@ -86,8 +86,13 @@ def leaked_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fingerprint of every document and of its edited copy, and their likeness."""
-    return spotsigs.compare_with_edits(read_source(spark, data_dir, "documents"))
+    """Fingerprint of every document and of its edited copy, their likeness, and the group of
+    documents with like fingerprints."""
+    docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
+    groups = spot_groups.alike_groups(docs).withColumnRenamed("doc_id", "id").hint("merge")
+    # Compared rows are already dealt out by id, so only the groups move.
+    compared = spotsigs.compare_with_edits(docs)
+    return compared.join(groups, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

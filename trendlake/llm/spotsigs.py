@@ -96,16 +96,19 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     order = neighbours(texts.select("id", F.length("text").cast("long").alias("n_chars")), "id")
-    # Both joins below deal the signed texts out by the same keys, so they are signed and moved once.
-    signed = texts.withColumn("marks", spot_signatures(F.col("text")))
-    starts = signed.join(order.withColumnRenamed("id", "i").hint("merge"), F.col("id").eqNullSafe(F.col("i"))).groupBy(F.col("before").alias("owner")).agg(
-        F.min(F.struct(F.expr("substring(text, 1, int(before_size div 3))").alias("start"), F.col("marks"))).alias("next"))
-    joined = signed.join(starts.hint("merge"), F.col("id").eqNullSafe(F.col("owner")), "left").withColumn(
+    # Both joins below deal the texts out by the same keys, so they are moved once; signatures
+    # are taken afterwards, since moving them costs more than taking them again.
+    followers = texts.join(order.withColumnRenamed("id", "i").hint("merge"), F.col("id").eqNullSafe(F.col("i"))).select(
+        F.col("before").alias("owner"), F.expr("substring(text, 1, int(before_size div 3))").alias("start"),
+        spot_signatures(F.col("text")).alias("marks"))
+    starts = followers.groupBy("owner").agg(F.min(F.struct("start", "marks")).alias("next"))
+    joined = texts.join(starts.hint("merge"), F.col("id").eqNullSafe(F.col("owner")), "left").withColumn(
         "n_chars", F.length("text").cast("long"))
     third = "int(n_chars div 3)"
     edited = joined.withColumn("edited", F.expr(
         f"concat(substring(text, 1, int(n_chars) - {third}), coalesce(substring(next.start, 1, {third}), ''))"))
-    marked = edited.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "marks",
+    marked = edited.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                           spot_signatures(F.col("text")).alias("marks"),
                            spot_signatures(F.col("edited")).alias("edited_marks"), F.col("next.marks").alias("next_marks"))
     return marked.select(
         F.col("id").alias(doc_id), "n_chars", "edited_sha256",
