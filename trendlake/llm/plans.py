@@ -89,10 +89,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and of its edited copy, their likeness, and the group of
     documents with like fingerprints."""
     docs = read_source(spark, data_dir, "documents").select("doc_id", "text")
-    groups = spot_groups.alike_groups(docs).withColumnRenamed("doc_id", "id").hint("merge")
-    # Compared rows are already dealt out by id, so only the groups move.
-    compared = spotsigs.compare_with_edits(docs)
-    return compared.join(groups, F.col("doc_id").eqNullSafe(F.col("id")), "left").drop("id")
+    return spotsigs.compare_with_edits(docs, groups=spot_groups.alike_groups(docs))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,9 +90,34 @@ def _pairs_between(buckets: DataFrame, roots: DataFrame, at_least: float) -> Dat
     )
 
 
+def _parities() -> Column:
+    """Four longs, one for each quarter of the signatures: bit k is set if an odd number of
+    them falls on k. Two sets differ in at least as many signatures as there are unequal bits."""
+    def bits(quarter: int) -> Column:
+        return F.aggregate(
+            F.filter("marks", lambda m: F.pmod(m, F.lit(4)) == quarter), F.lit(0).cast("long"),
+            lambda bits, m: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(m, 2), F.lit(64)))))
+    return F.array(*[bits(q) for q in range(4)])
+
+
+def _possible(pairs: DataFrame, signed: DataFrame, at_least: float) -> DataFrame:
+    """The pairs (u, v) without those whose sizes or parities rule out the wanted likeness."""
+    sketch = F.struct("n", _parities().alias("bits")).alias("s")
+    sketches = stored(signed.select("node", sketch), "sketches")
+    unequal = sum((F.bit_count(F.col("a.bits")[q].bitwiseXOR(F.col("b.bits")[q])) for q in range(4)), F.lit(0))
+    both = F.col("a.n") + F.col("b.n")
+    # At a Jaccard index of t, a share (1 - t) / (1 + t) of both sets' elements is unshared.
+    return (
+        pairs.join(sketches.select(F.col("node").alias("u"), F.col("s").alias("a")), "u")
+        .join(sketches.select(F.col("node").alias("v"), F.col("s").alias("b")), "v")
+        .where(F.least("a.n", "b.n") >= at_least * F.greatest("a.n", "b.n") - 1e-6)
+        .where(unequal * (1 + at_least) <= both * (1 - at_least) + 1e-6).select("u", "v").distinct()
+    )
+
+
 def _alike(pairs: DataFrame, signed: DataFrame, at_least: float) -> DataFrame:
     """Those of the pairs (u, v) whose whole fingerprints are alike."""
-    pairs = stored(pairs, "meeting-pairs")
+    pairs = stored(_possible(pairs, signed, at_least), "meeting-pairs")
     needed = stored(pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct(), "meeting-nodes")
     sets = signed.join(small_side(needed), "node")
     return (

@@ -85,34 +85,40 @@ def neighbours(ids: DataFrame, doc_id: str = "doc_id", size: str = "n_chars") ->
         F.coalesce("s", "before_size").alias("before_size"))
 
 
-def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                       groups: DataFrame | None = None) -> DataFrame:
     """Fingerprint every document and a copy whose last third is replaced by the start of
     the next document (in descending order of id, the smallest followed by the largest),
     to tell how well likeness separates an edited copy from another document.
 
     Missing texts count as empty. Of rows that share an id, the one with the least text is
     the next document's; rows without an id have none after them, so their copy only loses
-    its last third.
+    its last third. ``groups``, a table of distinct ids and ``group_id``, is added if given.
     """
-    texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    order = neighbours(texts.select("id", F.length("text").cast("long").alias("n_chars")), "id")
-    # Both joins below deal the texts out by the same keys, so they are moved once; signatures
-    # are taken afterwards, since moving them costs more than taking them again.
-    followers = texts.join(order.withColumnRenamed("id", "i").hint("merge"), F.col("id").eqNullSafe(F.col("i"))).select(
-        F.col("before").alias("owner"), F.expr("substring(text, 1, int(before_size div 3))").alias("start"),
-        spot_signatures(F.col("text")).alias("marks"))
-    starts = followers.groupBy("owner").agg(F.min(F.struct("start", "marks")).alias("next"))
-    joined = texts.join(starts.hint("merge"), F.col("id").eqNullSafe(F.col("owner")), "left").withColumn(
-        "n_chars", F.length("text").cast("long"))
+    # Ids are wrapped in a struct, which is never null, so that every join and the grouping
+    # deal rows out in the same way, and texts are signed and moved once.
+    def key(name: str) -> Column:
+        return F.struct(F.col(name).alias("id"))
+
+    texts = docs.select(key(doc_id).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    sizes = texts.select("key.id", F.length("text").cast("long").alias("n_chars"))
+    order = neighbours(sizes, "id").select(key("id").alias("key"), key("before").alias("owner"), "before_size")
+    signed = texts.withColumn("marks", spot_signatures(F.col("text")))
+    starts = signed.join(order.hint("merge"), "key").groupBy(F.col("owner").alias("key")).agg(
+        F.min(F.struct(F.expr("substring(text, 1, int(before_size div 3))").alias("start"), F.col("marks"))).alias("next"))
+    joined = signed.join(starts.hint("merge"), "key", "left").withColumn("n_chars", F.length("text").cast("long"))
+    added = []
+    if groups is not None:
+        joined = joined.join(groups.select(key(doc_id).alias("key"), "group_id").hint("merge"), "key", "left")
+        added = ["group_id"]
     third = "int(n_chars div 3)"
     edited = joined.withColumn("edited", F.expr(
         f"concat(substring(text, 1, int(n_chars) - {third}), coalesce(substring(next.start, 1, {third}), ''))"))
-    marked = edited.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                           spot_signatures(F.col("text")).alias("marks"),
-                           spot_signatures(F.col("edited")).alias("edited_marks"), F.col("next.marks").alias("next_marks"))
+    marked = edited.select("key.id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "marks",
+                           spot_signatures(F.col("edited")).alias("edited_marks"), F.col("next.marks").alias("next_marks"), *added)
     return marked.select(
         F.col("id").alias(doc_id), "n_chars", "edited_sha256",
         F.array_join(F.col("marks").cast("array<string>"), " ").alias("fingerprint"),
         F.array_join(F.col("edited_marks").cast("array<string>"), " ").alias("edited_fingerprint"),
         likeness(F.col("marks"), F.col("edited_marks")).alias("near_edited"),
-        F.coalesce(likeness(F.col("marks"), F.col("next_marks")), F.lit(0.0)).alias("near_next"))
+        F.coalesce(likeness(F.col("marks"), F.col("next_marks")), F.lit(0.0)).alias("near_next"), *added)
