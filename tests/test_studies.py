@@ -76,6 +76,12 @@ def test_tags_one_error_apart(spark):
         "😀x": "😀y"}
 
 
+def test_tag_candidates_are_not_sent_to_every_task(spark):
+    tags = spark.createDataFrame([("v1", "music"), ("v2", "musci")], "video_id string, tags string")
+    plan = tag_network.tag_spelling_suggestions(tags)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_centrality_solves_the_equations(spark):
     rng = random.Random(4)
     videos = {f"v{i}": {f"t{int(rng.paretovariate(0.7)) % 80}" for _ in range(rng.randrange(6))} for i in range(150)}

@@ -25,7 +25,8 @@ def tag_spelling_suggestions(clean: DataFrame) -> DataFrame:
     Every kind of error is an equality: one tag without a character equals the other tag, or
     the other without its character in the same place, or one tag with two characters swapped
     equals the other. So candidates meet in groupings and joins on exact keys, and each group
-    needs its most common tag only."""
+    needs its most common tag only. The joins are merge joins: a small file of tags has many
+    times its size in candidates, too many to send to every task."""
     tags = stored(video_tags(clean).groupBy("tag").agg(F.count("*").alias("videos")), "tag-counts")
     ranked = F.struct((-F.col("videos")).alias("order"), F.col("tag").alias("tag"))
     length = F.length("tag")
@@ -36,9 +37,9 @@ def tag_spelling_suggestions(clean: DataFrame) -> DataFrame:
     gaps = tags.where(length > 0).select("tag", "videos", F.explode(F.sequence(F.lit(1), length)).alias("place")).withColumn(
         "rest", F.concat(cut(F.lit(1), F.col("place") - 1), cut(F.col("place") + 1)))
     top = gaps.groupBy("place", "rest").agg(F.min(ranked).alias("best"), F.count("*").alias("n")).where("n > 1")
-    replaced = gaps.join(top, ["place", "rest"]).select("tag", "videos", "best")
+    replaced = gaps.join(top.hint("merge"), ["place", "rest"]).select("tag", "videos", "best")
 
-    known = tags.select(F.col("tag").alias("other"), F.col("videos").alias("other_videos"))
+    known = tags.select(F.col("tag").alias("other"), F.col("videos").alias("other_videos")).hint("merge")
     shorter = gaps.join(known, F.col("rest") == F.col("other"))
     deleted = shorter.select("tag", "videos", F.struct((-F.col("other_videos")).alias("order"), F.col("other").alias("tag")).alias("best"))
     inserted = shorter.select(F.col("other").alias("tag"), F.col("other_videos").alias("videos"), ranked.alias("best"))
