@@ -104,6 +104,21 @@ def test_incremental_ingest_ends_at_the_batch_cleaning(spark, test_data_root, tm
     assert report.count() == files.where(F.col("path").endswith(".csv")).count()
 
 
+@pytest.mark.parametrize("arrivals,schema", [(S.raw_arrivals, S.RAW_SCHEMA), (S.delivery_arrivals, S.LANDING_SCHEMA)])
+def test_small_files_share_a_batch(spark, tmp_path, arrivals, schema):
+    landing = str(tmp_path / "landing")
+    empty = spark.createDataFrame([], schema)
+    spark.range(20).repartitionByRange(20, "id").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in empty.schema]).write.parquet(landing)
+    sizes = []
+    S.run_batches(arrivals(spark, landing), str(tmp_path / "ck"), lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [20]
+    sizes.clear()
+    S.run_batches(arrivals(spark, landing, bytes_per_batch=3000), str(tmp_path / "ck-small"),
+                  lambda batch, _: sizes.append(batch.count()))
+    assert sum(sizes) == 20 and len(sizes) > 1
+
+
 def test_file_split_over_two_batches_is_refused(spark, sf_dir, tmp_path):
     raw, landing = raw_rows(spark, sf_dir), str(tmp_path / "landing")
     name = raw.select("source_file").first()[0]

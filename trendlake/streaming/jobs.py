@@ -3,7 +3,7 @@
 Input is a folder into which Parquet files of raw trending rows land, each
 file holding whole source files. Every job reads it with the file source,
 whose checkpointed offsets record which files were processed, and processes
-the files that are there (``availableNow``), a bounded number per micro-batch.
+the files that are there (``availableNow``), a bounded amount per micro-batch.
 
 Cleaning needs each source file whole (deduplication is scoped to a file), so
 every micro-batch cleans its own files with the batch cleaning code, then:
@@ -24,6 +24,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlake.functions.dates import utc_date
 from trendlake.functions.text import region_of
@@ -39,33 +40,40 @@ from trendlake.streaming.state import PartialTable
 # Files count as new however old they are; Spark would skip those a week older than the newest.
 MAX_FILE_AGE = "36500d"
 
+# Every micro-batch has a fixed cost, so batches are bounded by size: many small files then cost
+# no more batches than a few large ones.
+BYTES_PER_BATCH = 256 << 20
+
 LANDING_SCHEMA = "path string, modified timestamp, length long, content binary"
 
 
-def raw_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int = 16) -> DataFrame:
-    """Stream of raw trending rows from the Parquet files landing in a folder,
-    oldest files first."""
+def _arrivals(spark: SparkSession, landing_dir: str, schema: T.StructType | str, files_per_batch: int | None,
+              bytes_per_batch: int) -> DataFrame:
+    bound = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        spark.readStream.schema(schema)
+        .option(*bound)
         .option("latestFirst", "false")
         .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
-        .select(*RAW_SCHEMA.fieldNames())
     )
 
 
-def delivery_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int = 16) -> DataFrame:
+def raw_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
+                 bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+    """Stream of raw trending rows from the Parquet files landing in a folder,
+    oldest files first. A micro-batch takes files up to ``bytes_per_batch``, or
+    ``files_per_batch`` files if that is given."""
+    return _arrivals(spark, landing_dir, RAW_SCHEMA, files_per_batch, bytes_per_batch).select(*RAW_SCHEMA.fieldNames())
+
+
+def delivery_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
+                      bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """Stream of landing-drop rows (path, modified, length, content) from the
-    Parquet files landing in a folder, oldest files first."""
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("latestFirst", "false")
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(landing_dir)
-        .select("path", "modified", "length", "content")
-    )
+    Parquet files landing in a folder, oldest files first, in micro-batches as
+    those of ``raw_arrivals``."""
+    return _arrivals(spark, landing_dir, LANDING_SCHEMA, files_per_batch, bytes_per_batch).select(
+        "path", "modified", "length", "content")
 
 
 def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
