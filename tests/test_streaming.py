@@ -14,7 +14,8 @@ from trendlake.operators.quality import late_rows_report
 from trendlake.operators.videos import latest_video_snapshot
 from trendlake.plans.common import clean_rows, raw_rows
 from trendlake.streaming import jobs as S
-from trendlake.streaming.state import VersionedTable
+from trendlake.streaming import lists
+from trendlake.streaming.state import PartialTable, VersionedTable
 
 
 def rows(df):
@@ -138,3 +139,27 @@ def test_channel_totals_beyond_64_bits_are_null(spark, sf_dir, tmp_path):
     S.stream_channel_statistics(S.raw_arrivals(spark, landing), str(tmp_path / "out"), str(tmp_path / "ck"))
     found = S.current_channel_statistics(spark, str(tmp_path / "out")).first()
     assert (found["total_videos"], found["total_views"], found["avg_views"]) == (2, None, pytest.approx(most))
+
+
+def test_many_small_files_are_listed_by_few_tasks(spark, tmp_path):
+    key, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    landing, before = str(tmp_path / "landing"), spark.conf.get(key)
+    spark.createDataFrame([], S.RAW_SCHEMA).write.parquet(landing)
+    spark.range(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in S.RAW_SCHEMA]).write.mode("append").parquet(landing)
+    S.run_batches(S.raw_arrivals(spark, landing), str(tmp_path / "ck"), lambda batch, _: seen.append(spark.conf.get(key)))
+    assert [int(n) for n in seen] == [4 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(key) == before
+
+
+@pytest.mark.parametrize("job", [
+    S.stream_channel_statistics,
+])
+def test_streams_leave_unused_text_out_of_the_shuffle(spark, sf_dir, monkeypatch, job):
+    plans = []
+    for module, name in ((S, "run_whole_files"), (lists, "run_batches")):
+        monkeypatch.setattr(module, name, lambda raw, checkpoint, handle: handle(raw, 0))
+    monkeypatch.setattr(PartialTable, "add", lambda table, part, batch_id: plans.append(
+        part._jdf.queryExecution().executedPlan().toString()))
+    job(raw_rows(spark, sf_dir), "result", "checkpoint")
+    grouped = [line for line in plans[0].split("\n") if "Aggregate(keys" in line]
+    assert grouped and not any("thumbnail_link" in line for line in grouped)

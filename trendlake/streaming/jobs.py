@@ -20,7 +20,8 @@ wrongly, so the jobs stop with an error when they meet one.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from pyspark.sql import types as T
 from trendlake.functions.dates import utc_date
 from trendlake.functions.text import region_of
 from trendlake.operators.analytics import top_videos_by_views
-from trendlake.operators.cleaning import clean
+from trendlake.operators.cleaning import clean, clean_columns
 from trendlake.operators.quality import late_rows_report
 from trendlake.plans.jobs import reload_deliveries
 from trendlake.schema import CLEAN_SCHEMA, RAW_SCHEMA
@@ -47,16 +48,33 @@ BYTES_PER_BATCH = 256 << 20
 LANDING_SCHEMA = "path string, modified timestamp, length long, content binary"
 
 
+@contextmanager
+def _shared_listing(spark: SparkSession) -> Iterator[None]:
+    """Has Spark list many small files in a few tasks per core. By default each path gets a task
+    of its own, and starting those takes longer than reading the files."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, 4 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def _arrivals(spark: SparkSession, landing_dir: str, schema: T.StructType | str, files_per_batch: int | None,
               bytes_per_batch: int) -> DataFrame:
     bound = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
-    return (
-        spark.readStream.schema(schema)
-        .option(*bound)
-        .option("latestFirst", "false")
-        .option("maxFileAge", MAX_FILE_AGE)
-        .parquet(landing_dir)
-    )
+    with _shared_listing(spark):
+        return (
+            spark.readStream.schema(schema)
+            .option(*bound)
+            .option("latestFirst", "false")
+            .option("maxFileAge", MAX_FILE_AGE)
+            .parquet(landing_dir)
+        )
 
 
 def raw_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
@@ -78,13 +96,14 @@ def delivery_arrivals(spark: SparkSession, landing_dir: str, files_per_batch: in
 
 def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
     """Hand what has arrived to ``handle``, batch by batch, and stop."""
-    query = (
-        stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with _shared_listing(stream.sparkSession):
+        query = (
+            stream.writeStream.foreachBatch(handle)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
 
 
 def run_whole_files(raw: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
@@ -124,7 +143,8 @@ def _channel_partials(raw: DataFrame) -> DataFrame:
     def total(counter: str) -> F.Column:
         return F.sum(F.col(counter).cast("decimal(20,0)"))  # totals may exceed 64 bits
 
-    return clean(raw).groupBy("channel_title").agg(
+    rows = clean_columns(raw, ("channel_title", "views", "likes", "comment_count"))
+    return rows.groupBy("channel_title").agg(
         F.count(F.lit(1)).alias("rows"),
         total("views").alias("views_sum"), F.count("views").alias("views_n"),
         total("likes").alias("likes_sum"), F.count("likes").alias("likes_n"),
