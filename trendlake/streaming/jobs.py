@@ -252,7 +252,7 @@ def _snapshot_pick(rows: DataFrame) -> DataFrame:
 
 
 def _snapshot_partials(raw: DataFrame) -> DataFrame:
-    rows = clean(raw).select(
+    rows = clean_columns(raw, ("source_file", "video_id", "trending_date", *SNAPSHOT_COUNTERS)).select(
         region_of(F.col("source_file")).alias("region"), "video_id",
         F.col("trending_date").alias("last_day"), *SNAPSHOT_COUNTERS,
     )
