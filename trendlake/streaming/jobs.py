@@ -297,7 +297,7 @@ def stream_late_file_alerts(raw: DataFrame, result_root: str, checkpoint: str) -
     """Raise one alert row per arriving file whose rows landed more than two weeks
     after their trending dates. Files arrive whole, so each alert is final."""
     def delta(batch: DataFrame) -> DataFrame:
-        return late_rows_report(clean(batch)).select(
+        return late_rows_report(clean_columns(batch, ("source_file", "loaded_at", "trending_date"))).select(
             "source_file", "loaded_at", "late_rows", "max_lag_days"
         )
 
