@@ -215,7 +215,8 @@ def current_landing_counts(spark: SparkSession, result_root: str) -> DataFrame:
 
 
 def _day_partials(raw: DataFrame) -> DataFrame:
-    rows = clean(raw).withColumn("region", region_of(F.col("source_file")))
+    rows = clean_columns(raw, ("source_file", "video_id", "trending_date")).withColumn(
+        "region", region_of(F.col("source_file")))
     return rows.groupBy("trending_date", "region", "video_id").agg(F.count(F.lit(1)).alias("rows"))
 
 
