@@ -275,11 +275,13 @@ def current_snapshot(spark: SparkSession, result_root: str) -> DataFrame:
 
 # ----------------------------------------------------------------- top videos
 
+TOP_COLUMNS = ("video_id", "title", "channel_title", "views", "likes", "dislikes", "comment_count")
+
 
 def stream_top_videos(raw: DataFrame, result_root: str, checkpoint: str, n: int = 1000) -> None:
     """Keep the n videos with the most views current: only the top n of a batch can be
     among the top n of all."""
-    _add_partials(raw, _top_videos(result_root, n), checkpoint, lambda rows: top_videos_by_views(clean(rows), n))
+    _add_partials(raw, _top_videos(result_root, n), checkpoint, lambda raw: top_videos_by_views(clean_columns(raw, TOP_COLUMNS), n))
 
 
 def _top_videos(result_root: str, n: int) -> PartialTable:
