@@ -189,7 +189,7 @@ def _landing_partials(raw: DataFrame) -> DataFrame:
         )
 
     loaded = keyed(raw).groupBy("day", "region").agg(F.count(F.lit(1)).alias("raw_rows"))
-    kept = keyed(clean(raw)).groupBy("day", "region").agg(F.count(F.lit(1)).alias("clean_rows"))
+    kept = keyed(clean_columns(raw, ("loaded_at", "source_file"))).groupBy("day", "region").agg(F.count(F.lit(1)).alias("clean_rows"))
     return loaded.join(kept, ["day", "region"], "left").select(
         "day", "region", "raw_rows", F.coalesce("clean_rows", F.lit(0)).alias("clean_rows")
     )
