@@ -158,6 +158,7 @@ def test_many_small_files_are_listed_by_few_tasks(spark, tmp_path):
     S.stream_trending_day_counts,
     S.stream_top_videos,
     S.stream_landing_counts_by_day,
+    lists.stream_listed_days,
 ])
 def test_streams_leave_unused_text_out_of_the_shuffle(spark, sf_dir, monkeypatch, job):
     plans = []

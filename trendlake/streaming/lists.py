@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions.dates import utc_date
 from trendlake.functions.text import region_of
-from trendlake.operators.cleaning import clean
+from trendlake.operators.cleaning import clean_columns
 from trendlake.streaming.jobs import run_batches
 from trendlake.streaming.state import PartialTable
 
@@ -33,7 +33,8 @@ def stream_listed_days(raw: DataFrame, result_root: str, checkpoint: str) -> Non
     table = _listed_days(result_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = clean(batch).select(region_of(F.col("source_file")).alias("region"), "video_id", "trending_date")
+        rows = clean_columns(batch, ("source_file", "video_id", "trending_date")).select(
+            region_of(F.col("source_file")).alias("region"), "video_id", "trending_date")
         table.add(rows.distinct(), batch_id)
 
     run_batches(raw, checkpoint, handle)
