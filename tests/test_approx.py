@@ -197,3 +197,9 @@ def test_models_with_nothing_to_learn_from(clean01):
     early = dt.date(1990, 1, 1)
     assert learning.category_classifier(clean01, cutoff=early).count() == 0
     assert learning.next_day_views_forecast(clean01, cutoff=early).count() == 0
+
+
+def test_classifier_prepares_its_examples_once(spark, sf01_dir):
+    predicted = R.category_classifier(spark, sf01_dir)
+    assert predicted.count() > 0
+    assert not any("trending_rows" in file for file in predicted.inputFiles())

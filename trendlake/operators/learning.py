@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.tags import tag_array
 from trendlake.functions.text import words
 from trendlake.operators.videos import daily_view_gain, main_category
+from trendlake.session import stored
 
 CUTOFF = dt.date(2020, 9, 1)
 
@@ -92,7 +93,8 @@ def category_classifier(clean: DataFrame, cutoff: dt.date = CUTOFF) -> DataFrame
     categories), and, for channels without training videos, a multinomial naive
     Bayes model over hashed title-word and tag tokens. The label never enters
     the features of a predicted video."""
-    examples = video_category_examples(clean)
+    # Each part of the training reads the examples again, so they are made once and kept.
+    examples = stored(video_category_examples(clean), "category-examples")
     known = examples.where(F.col("label").isNotNull())
     train = known.where(F.col("first_day") < F.lit(cutoff))
     test = known.where(F.col("first_day") >= F.lit(cutoff)).drop("label")
