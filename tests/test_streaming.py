@@ -167,5 +167,16 @@ def test_streams_leave_unused_text_out_of_the_shuffle(spark, sf_dir, monkeypatch
     monkeypatch.setattr(PartialTable, "add", lambda table, part, batch_id: plans.append(
         part._jdf.queryExecution().executedPlan().toString()))
     job(raw_rows(spark, sf_dir), "result", "checkpoint")
-    grouped = [line for line in plans[0].split("\n") if "Aggregate(keys" in line]
+    grouped = [line for line in plans[0].split("\n") if "Aggregate(key" in line]
     assert grouped and not any("thumbnail_link" in line for line in grouped)
+
+
+def test_deliveries_are_matched_by_name_without_broadcasts(spark, test_data_root, tmp_path, monkeypatch):
+    from trendlake.plans import jobs, landing as L
+    emptied = []
+    monkeypatch.setattr(jobs, "write_staging", lambda *args, **kinds: emptied.append(kinds["emptied"]))
+    jobs.reload_deliveries(L.landing_files(spark, os.path.join(test_data_root, "sf0.001")), str(tmp_path / "staging"), load_new=True)
+    emptied[0].collect()
+    plan = emptied[0]._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.split("\n") if "Join" in line and "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
