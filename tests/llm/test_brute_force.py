@@ -173,6 +173,15 @@ def test_groups_of_like_fingerprints(spark, at_least):
     assert spot_groups.alike_groups(docs.limit(0)).count() == 0
 
 
+def test_few_documents_meet_by_common_signatures(spark):
+    """Each signature is in about 40 of 2000 sets, but no two sets are alike."""
+    rng = random.Random(3)
+    common = [rng.randrange(-2**31, 2**31) for _ in range(1000)]
+    sets = spark.createDataFrame([(i, 20, sorted(rng.sample(common, 20))) for i in range(2000)], "node long, n int, marks array<int>")
+    met = spot_groups._meeting_places(sets, 0.8).groupBy("bucket").count()
+    assert (met.selectExpr("sum(count * (count - 1) / 2)").first()[0] or 0) < 5 * 2000
+
+
 def test_count_scores_of_every_document(spark):
     rng = random.Random(9)
     texts = {i: " ".join(rng.choices(["One", "one", "two", "x y", "É", "é", "rare%d" % i], k=rng.randrange(12))) for i in range(60)}

@@ -30,7 +30,7 @@ ANCHORS = (
 _GAP = "\u0001"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once however often it is used."""
     return F.element_at(F.transform(F.array(value), use), 1)
 
@@ -46,9 +46,9 @@ def spot_signatures(text: Column, chain: int = 2) -> Column:
 
     def chains(words: Column) -> Column:
         spots = F.regexp_extract_all(F.regexp_replace(words, anchor, _GAP), F.lit(after), F.lit(1))
-        return _once(spots, lambda s: F.when(F.size(s) > 0, s).otherwise(F.split(F.trim(words), " ")))
+        return once(spots, lambda s: F.when(F.size(s) > 0, s).otherwise(F.split(F.trim(words), " ")))
 
-    return F.array_sort(F.array_distinct(F.transform(_once(words, chains), lambda s: F.hash(s))))
+    return F.array_sort(F.array_distinct(F.transform(once(words, chains), lambda s: F.hash(s))))
 
 
 def likeness(a: Column, b: Column, at_least: float = 0.0) -> Column:
